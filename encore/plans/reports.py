@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import customers, retention, sales
+from encore.operators import affinity, approx, customers, quality, retention, sales, scorecards, trends
 from encore.sources.store import StoreTables
 
 
@@ -151,3 +151,134 @@ def clv_segment_summary(spark: SparkSession, path: str, as_of: dt.date | None =
 
 def clv_churn_by_location(spark: SparkSession, path: str, as_of: dt.date | None = None) -> DataFrame:
     return retention.clv_churn_by_location(retention.customer_lifetime_value(_clean(spark, path), as_of))
+
+
+# Data quality
+
+
+def customer_null_profile(spark: SparkSession, path: str) -> DataFrame:
+    return quality.customer_null_profile(_raw(spark, path).store_customer)
+
+
+def track_null_profile(spark: SparkSession, path: str) -> DataFrame:
+    return quality.track_null_profile(_raw(spark, path).track)
+
+
+def employee_incomplete_rows(spark: SparkSession, path: str) -> DataFrame:
+    return quality.employee_incomplete_rows(_raw(spark, path).employee)
+
+
+def repeated_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
+    return quality.repeated_invoice_lines(_raw(spark, path).invoice_line)
+
+
+def duplicate_customer_registrations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.duplicate_customer_registrations(_raw(spark, path).store_customer)
+
+
+def referential_integrity_report(spark: SparkSession, path: str) -> DataFrame:
+    return quality.referential_integrity_report(_raw(spark, path))
+
+
+def invoice_total_mismatch(spark: SparkSession, path: str) -> DataFrame:
+    return quality.invoice_total_mismatch(_raw(spark, path))
+
+
+def data_quality_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return quality.data_quality_scorecard(_raw(spark, path))
+
+
+# Revenue and activity over time
+
+
+def running_revenue_by_country(spark: SparkSession, path: str) -> DataFrame:
+    return trends.running_revenue_by_country(_clean(spark, path).invoice)
+
+
+def monthly_genre_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return trends.monthly_genre_revenue(_clean(spark, path))
+
+
+def yearly_country_growth(spark: SparkSession, path: str) -> DataFrame:
+    return trends.yearly_country_growth(_clean(spark, path).invoice)
+
+
+def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return trends.cohort_retention(_clean(spark, path).invoice)
+
+
+def purchase_gap_days(spark: SparkSession, path: str) -> DataFrame:
+    return trends.purchase_gap_days(_clean(spark, path).invoice)
+
+
+def new_vs_returning_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return trends.new_vs_returning_revenue(_clean(spark, path).invoice)
+
+
+# Products bought together
+
+
+def genre_affinity(spark: SparkSession, path: str, n: int = 15) -> DataFrame:
+    return affinity.genre_affinity(_clean(spark, path), n)
+
+
+def artist_affinity(spark: SparkSession, path: str, n: int = 15) -> DataFrame:
+    return affinity.artist_affinity(_clean(spark, path), n)
+
+
+def album_affinity(spark: SparkSession, path: str, n: int = 15) -> DataFrame:
+    return affinity.album_affinity(_clean(spark, path), n)
+
+
+def track_pair_affinity(spark: SparkSession, path: str, n: int = 20) -> DataFrame:
+    return affinity.track_pair_affinity(_clean(spark, path), n)
+
+
+def genre_association_rules(spark: SparkSession, path: str, min_support: float = 0.001) -> DataFrame:
+    return affinity.genre_association_rules(_clean(spark, path), min_support)
+
+
+# Approximate reports
+
+
+def approx_genre_reach(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_genre_reach(_clean(spark, path))
+
+
+def approx_spend_quantiles_by_country(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_spend_quantiles_by_country(_clean(spark, path))
+
+
+def approx_vip_threshold(spark: SparkSession, path: str, quantile: float = 0.9) -> DataFrame:
+    return approx.approx_vip_threshold(_clean(spark, path), quantile)
+
+
+def heavy_hitter_tracks(spark: SparkSession, path: str, share: float = 0.01) -> DataFrame:
+    return approx.heavy_hitter_tracks(_clean(spark, path), share)
+
+
+def basket_size_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return approx.basket_size_distribution(_clean(spark, path))
+
+
+# Scorecards
+
+
+def market_scorecard(spark: SparkSession, path: str, months: int = 3) -> DataFrame:
+    return scorecards.market_scorecard(_clean(spark, path), months)
+
+
+def customer_profile_360(spark: SparkSession, path: str, months: int = 3) -> DataFrame:
+    return scorecards.customer_profile_360(_clean(spark, path), months)
+
+
+def revenue_location_rollup(spark: SparkSession, path: str) -> DataFrame:
+    return scorecards.revenue_location_rollup(_clean(spark, path).invoice)
+
+
+def artist_revenue_pareto(spark: SparkSession, path: str) -> DataFrame:
+    return scorecards.artist_revenue_pareto(_clean(spark, path))
+
+
+def customer_rfm_scores(spark: SparkSession, path: str) -> DataFrame:
+    return scorecards.customer_rfm_scores(_clean(spark, path))
