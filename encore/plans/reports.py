@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import affinity, approx, customers, quality, retention, sales, scorecards, trends
+from encore.operators import affinity, approx, customers, graph, quality, retention, sales, scorecards, trends
 from encore.sources.store import StoreTables
 
 
@@ -282,3 +282,7 @@ def artist_revenue_pareto(spark: SparkSession, path: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, path: str) -> DataFrame:
     return scorecards.customer_rfm_scores(_clean(spark, path))
+
+
+def track_copurchase_communities(spark: SparkSession, path: str, min_shared: int = 3) -> DataFrame:
+    return graph.track_copurchase_communities(_clean(spark, path), min_shared)
