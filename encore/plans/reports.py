@@ -286,3 +286,11 @@ def customer_rfm_scores(spark: SparkSession, path: str) -> DataFrame:
 
 def track_copurchase_communities(spark: SparkSession, path: str, min_shared: int = 3) -> DataFrame:
     return graph.track_copurchase_communities(_clean(spark, path), min_shared)
+
+
+def album_recommendations_by_line_revenue(spark: SparkSession, path: str, market: str = "usa", n: int = 3) -> DataFrame:
+    return sales.album_recommendations(_clean(spark, path), market, n, by_line_revenue=True)
+
+
+def support_rep_performance(spark: SparkSession, path: str) -> DataFrame:
+    return customers.support_rep_performance(_clean(spark, path))
