@@ -7,10 +7,13 @@ row per key for keyed audits), never the table itself.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import columns as C
+from encore.operators import common as K
 from encore.sources.store import (
     StoreTables,
     dedupe_lines,
@@ -102,15 +105,56 @@ def album_add_release_year(album: DataFrame) -> DataFrame:
     return album.withColumn("ReleaseYear", F.lit(None).cast("int"))
 
 
-def repeated_invoice_lines(invoice_line: DataFrame) -> DataFrame:
-    """Invoice line ids delivered more than once, with the number of copies."""
+def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values held by more than one row of ``df``, with the number of rows as ``copies``.
+
+    One aggregation with map-side partial counts, so a key held by a third of
+    the table reaches its reducer as one row per map task.
+    """
     return (
-        invoice_line.groupBy("invoice_line_id")
+        df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
 
 
+# Primary key of every store table, audited by the key report.
+STORE_KEYS = (
+    ("store_customer", "customer_id"),
+    ("invoice", "invoice_id"),
+    ("invoice_line", "invoice_line_id"),
+    ("track", "track_id"),
+    ("album", "album_id"),
+    ("artist", "artist_id"),
+    ("genre", "genre_id"),
+    ("employee", "employee_id"),
+)
+
+
+def store_duplicate_keys(t: StoreTables) -> DataFrame:
+    """Primary key values held by more than one row, over every store table.
+
+    Columns: ``table_name``, ``key_column``, ``key_value`` and ``copies``. A
+    NULL key counts as one value, as in a grouping.
+    """
+    frames = t.as_dict()
+    parts = [
+        duplicate_keys(frames[table].select(F.col(key).alias("key_value")), ["key_value"]).select(
+            F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "key_value", "copies"
+        )
+        for table, key in STORE_KEYS
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def repeated_invoice_lines(invoice_line: DataFrame) -> DataFrame:
+    """Invoice line ids delivered more than once, with the number of copies."""
+    return duplicate_keys(invoice_line, ["invoice_line_id"])
+
+
 def deduplicate_invoice_lines(invoice_line: DataFrame) -> DataFrame:
     """Each invoice line once; dangling lines are kept, only copies go."""
     return dedupe_lines(invoice_line).select(
@@ -139,6 +183,53 @@ def duplicate_customer_registrations(customer: DataFrame) -> DataFrame:
     return keyed.join(groups, "email_key").select("customer_id", "email_key", "group_size", "keep_id")
 
 
+def customer_merge_map(customer: DataFrame) -> DataFrame:
+    """``customer_id`` -> ``kept_id``: the lowest id sharing the row's e-mail key.
+
+    One aggregation per key (partial on the map side) and a join back on the
+    key; a key shared by a third of the customers is a skewed join key that
+    adaptive execution splits. A customer without an address keeps its own id.
+    """
+    keyed = customer.select("customer_id", email_key().alias("_key"))
+    kept = keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.min("customer_id").alias("kept_id"))
+    return keyed.join(kept, "_key", "left").select(
+        "customer_id", F.coalesce(F.col("kept_id"), F.col("customer_id")).alias("kept_id")
+    )
+
+
+def merged_customer_spend(t: StoreTables) -> DataFrame:
+    """Orders and spend per customer once duplicate registrations are merged.
+
+    Registrations sharing an e-mail key count as one customer under the
+    lowest ``customer_id``; the name and country are that row's. Invoices
+    are summed per registration before the merge join, so a customer with
+    very many invoices costs one row per map task. Every merged customer is
+    listed, buyers or not; invoices of ids that are not in the customer
+    table are left out.
+    """
+    merge = customer_merge_map(t.store_customer)
+    orders = K.customer_orders(t.invoice)
+    per_kept = (
+        merge.join(orders, "customer_id", "left")
+        .groupBy("kept_id")
+        .agg(
+            F.count(F.lit(1)).alias("registrations"),
+            F.count("orders").alias("buying_registrations"),
+            F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("invoices"),
+            F.coalesce(F.sum("spend"), F.lit(0)).cast(C.MONEY).alias("total_spend"),
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
+        )
+    )
+    kept = t.store_customer.select(
+        F.col("customer_id").alias("kept_id"), "first_name", "last_name", C.country_key("country").alias("country")
+    )
+    return per_kept.join(kept, "kept_id").select(
+        F.col("kept_id").alias("customer_id"), "first_name", "last_name", "country", "registrations",
+        "buying_registrations", "invoices", "total_spend", "first_purchase", "last_purchase",
+    )
+
+
 def _reference_check(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     # Count child rows per reference value first: a value used by a third of
     # the rows becomes one row before the join with the parent keys.

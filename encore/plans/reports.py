@@ -176,6 +176,14 @@ def duplicate_customer_registrations(spark: SparkSession, path: str) -> DataFram
     return quality.duplicate_customer_registrations(_raw(spark, path).store_customer)
 
 
+def store_duplicate_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.store_duplicate_keys(_raw(spark, path))
+
+
+def merged_customer_spend(spark: SparkSession, path: str) -> DataFrame:
+    return quality.merged_customer_spend(_clean(spark, path))
+
+
 def referential_integrity_report(spark: SparkSession, path: str) -> DataFrame:
     return quality.referential_integrity_report(_raw(spark, path))
 

@@ -30,11 +30,11 @@ def dedupe_lines(invoice_line: DataFrame) -> DataFrame:
     """Keep each invoice line once per ``invoice_line_id``.
 
     Re-delivered copies are identical rows, so they also share ``invoice_id``.
-    Hash-partitioning on ``invoice_id`` first lets the de-duplication and the
-    usual next step, the join to ``invoice``, share one shuffle of the largest
-    table; an invoice holds only a handful of lines, so the key has no skew.
+    The de-duplication is an aggregation, so every map task collapses the
+    copies it holds before the shuffle: even a single line re-delivered
+    millions of times sends at most one row per map task to its reducer.
     """
-    return invoice_line.repartition("invoice_id").dropDuplicates(["invoice_id", "invoice_line_id"])
+    return invoice_line.dropDuplicates(["invoice_line_id", "invoice_id"])
 
 
 def fill_customer_defaults(customer: DataFrame) -> DataFrame:
