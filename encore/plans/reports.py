@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import affinity, approx, customers, graph, quality, retention, sales, scorecards, trends
+from encore.operators import (
+    affinity, approx, catalogue, customers, graph, quality, retention, sales, scorecards, staff, trends,
+)
 from encore.sources.store import StoreTables
 
 
@@ -302,3 +304,15 @@ def album_recommendations_by_line_revenue(spark: SparkSession, path: str, market
 
 def support_rep_performance(spark: SparkSession, path: str) -> DataFrame:
     return customers.support_rep_performance(_clean(spark, path))
+
+
+def employee_sales_hierarchy(spark: SparkSession, path: str) -> DataFrame:
+    return staff.employee_sales_hierarchy(_clean(spark, path))
+
+
+def genre_price_points(spark: SparkSession, path: str) -> DataFrame:
+    return catalogue.genre_price_points(_clean(spark, path))
+
+
+def track_duration_profile(spark: SparkSession, path: str) -> DataFrame:
+    return catalogue.track_duration_profile(_clean(spark, path))
