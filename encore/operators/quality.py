@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.functions import columns as C
 from encore.operators import common as K
@@ -118,6 +119,27 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def deduplicate(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), *, descending: bool = False
+) -> DataFrame:
+    """One row per value of ``keys``: the first in ``order_by`` (the last if ``descending``).
+
+    Ties in ``order_by`` are broken by the remaining columns, so the survivor
+    does not depend on file or partition order. The survivor is chosen by a
+    ``min_by``/``max_by`` aggregation, which runs partially on the map side:
+    a key held by many rows is reduced to one candidate per map task before
+    the shuffle instead of being ranked in one window partition.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.select(*keys).distinct()
+    orderable = [c for c in rest if not isinstance(df.schema[c].dataType, T.MapType)]
+    ranking = list(order_by) + [c for c in orderable if c not in order_by]
+    pick = F.max_by if descending else F.min_by
+    survivor = pick(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in ranking]))
+    return df.groupBy(*keys).agg(survivor.alias("_row")).select(*keys, "_row.*").select(*df.columns)
+
+
 # Primary key of every store table, audited by the key report.
 STORE_KEYS = (
     ("store_customer", "customer_id"),
@@ -183,6 +205,17 @@ def duplicate_customer_registrations(customer: DataFrame) -> DataFrame:
     return keyed.join(groups, "email_key").select("customer_id", "email_key", "group_size", "keep_id")
 
 
+def deduplicated_customers(customer: DataFrame) -> DataFrame:
+    """The customer table with one row per e-mail key: the earliest registration (lowest id).
+
+    Customers without an e-mail address are kept as they are; rows sharing a
+    key merge into the row with the lowest ``customer_id``.
+    """
+    keyed = customer.withColumn("_email_key", email_key())
+    with_key = deduplicate(keyed.where(F.col("_email_key").isNotNull()), ["_email_key"], ["customer_id"])
+    return with_key.unionByName(keyed.where(F.col("_email_key").isNull())).drop("_email_key")
+
+
 def customer_merge_map(customer: DataFrame) -> DataFrame:
     """``customer_id`` -> ``kept_id``: the lowest id sharing the row's e-mail key.
 

@@ -182,6 +182,10 @@ def store_duplicate_keys(spark: SparkSession, path: str) -> DataFrame:
     return quality.store_duplicate_keys(_raw(spark, path))
 
 
+def deduplicated_customers(spark: SparkSession, path: str) -> DataFrame:
+    return quality.deduplicated_customers(_raw(spark, path).store_customer)
+
+
 def merged_customer_spend(spark: SparkSession, path: str) -> DataFrame:
     return quality.merged_customer_spend(_clean(spark, path))
 
