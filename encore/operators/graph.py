@@ -49,6 +49,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _differ(a: DataFrame, b: DataFrame) -> bool:
+    """True when two distinct edge lists differ: one full outer join, stopped at the first difference."""
+    left = a.select("src", "dst", F.lit(True).alias("_a"))
+    right = b.select("src", "dst", F.lit(True).alias("_b"))
+    joined = left.join(right, ["src", "dst"], "full_outer")
+    return joined.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() > 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component_id) for every node of an undirected edge list (columns src, dst).
 
@@ -62,9 +70,9 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     )
     for _ in range(max_rounds):
         nxt = materialize(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        changed = _differ(current, nxt)
         current = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
