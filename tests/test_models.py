@@ -122,3 +122,31 @@ def test_recommendations_are_new_ranked_tracks(spark):
         assert [r["rank"] for r in recs] == list(range(1, len(recs) + 1))
         assert len(recs) == k
         assert all(a["score"] >= b["score"] for a, b in zip(recs, recs[1:]))
+
+
+def test_churn_model_generalises_to_held_out_customers(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from encore.operators.models import churn_pipeline, churn_training_data
+    from encore.sources.store import StoreTables
+
+    data = churn_training_data(StoreTables.load(spark, data_dir("sf0.01")).cleaned())
+    train, held_out = data.randomSplit([0.5, 0.5], seed=11)
+    scored = churn_pipeline().fit(train).transform(held_out)
+    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+    assert auc >= 0.70
+
+
+def test_clv_model_generalises_to_held_out_customers(spark):
+    from encore.operators.models import clv_pipeline, clv_training_data
+    from encore.sources.store import StoreTables
+
+    # Trained on half of the sf0.1 customers: on sf0.01 a half holds about
+    # 600 customers, too few for the forecast to beat last year's spend by
+    # 5% on customers it has not seen.
+    data = clv_training_data(StoreTables.load(spark, data_dir("sf0.1")).cleaned())
+    train, held_out = data.randomSplit([0.5, 0.5], seed=11)
+    rows = clv_pipeline().fit(train).transform(held_out).select("label", "prediction", "spend_365d").collect()
+    model_mae = sum(abs(max(r["prediction"], 0.0) - r["label"]) for r in rows) / len(rows)
+    naive_mae = sum(abs(r["spend_365d"] - r["label"]) for r in rows) / len(rows)
+    assert model_mae <= 0.95 * naive_mae
