@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from encore.llm.near_duplicates import near_duplicate_classes
 from encore.llm.repeated_spans import remove_repeated_spans
 from encore.sources.store import table_path
 
@@ -17,3 +19,9 @@ def repeated_span_removal(spark: SparkSession, base: str) -> DataFrame:
     """Words each document keeps once 13-word windows of earlier documents are cut out."""
     docs = corpus_table(spark, base, "documents").select("doc_id", "text")
     return remove_repeated_spans(docs).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's class of near duplicates (similarity 0.8 or more) and its number of links."""
+    docs = corpus_table(spark, base, "documents").select("doc_id", "text")
+    return near_duplicate_classes(docs).select(F.col("id").alias("doc_id"), "class_id", "n_links")

@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.words import Words, window_hashes, word_blocks
@@ -177,7 +177,7 @@ def compacted_paths(edges: DataFrame) -> DataFrame:
     linked = edges.join(previous, "before", "left").select(
         "edge", F.col("first.id").alias("source"), F.col("first.at").alias("at"),
         F.coalesce(follows, F.lit(False)).alias("follows"),
-    )
+    )
     in_source = Window.partitionBy("source").orderBy("at", "edge")
     numbered = linked.withColumn("path", F.sum(F.when(F.col("follows"), 0).otherwise(1)).over(in_source))
     return numbered.groupBy("source", "path").agg(
@@ -209,7 +209,10 @@ def remove_repeated_spans(docs: DataFrame, k: int = 13, id_col: str = "doc_id",
     found = texts.join(listed, "id").mapInArrow(
         _edges_of_documents(k, KEY_WORDS), "edge long, before long, after long, id long, at long"
     )
-    only = lambda c: F.when(F.min(c) == F.max(c), F.min(c)).alias(c)
+
+    def only(c: str) -> Column:
+        return F.when(F.min(c) == F.max(c), F.min(c)).alias(c)
+
     edges = (
         found.groupBy("edge")
         .agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"), only("before"), only("after"))
