@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from encore.llm.near_duplicates import near_duplicate_classes
 from encore.llm.repeated_spans import remove_repeated_spans
+from encore.llm.web_archives import archived_pages, write_archives
+from encore.sources.storage import run_folder
 from encore.sources.store import table_path
 
 
@@ -25,3 +27,10 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Each document's class of near duplicates (similarity 0.8 or more) and its number of links."""
     docs = corpus_table(spark, base, "documents").select("doc_id", "text")
     return near_duplicate_classes(docs).select(F.col("id").alias("doc_id"), "class_id", "n_links")
+
+
+def page_archive_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Write every page into web archives, read them back and report each page's stored payload."""
+    folder = run_folder(spark, "archives")
+    write_archives(corpus_table(spark, base, "pages"), folder)
+    return archived_pages(spark, folder)
