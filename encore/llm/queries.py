@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.decontamination import find_leaks, split_items
 from encore.llm.near_duplicates import near_duplicate_classes
 from encore.llm.repeated_spans import remove_repeated_spans
 from encore.llm.web_archives import archived_pages, write_archives
@@ -34,3 +35,10 @@ def page_archive_round_trip(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "archives")
     write_archives(corpus_table(spark, base, "pages"), folder)
     return archived_pages(spark, folder)
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold an item of the benchmark, with the overlap of its question and answer."""
+    docs = corpus_table(spark, base, "documents").select("doc_id", "text")
+    items = split_items(corpus_table(spark, base, "benchmark"))
+    return find_leaks(docs, items).drop("text_key").withColumnRenamed("id", "doc_id")

@@ -21,6 +21,8 @@ _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_NOT_PLAIN = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -112,16 +114,23 @@ def row_blocks(offsets: np.ndarray, most: int = BLOCK_BYTES) -> Iterator[slice]:
         first = last
 
 
-def word_blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[Words]:
-    """The words of a text column, block by block."""
+def word_blocks(texts: pa.Array, most: int = BLOCK_BYTES, plain: bool = False) -> Iterator[Words]:
+    """The words of a text column, block by block.
+
+    With ``plain``, ASCII letters count as lower case and every ASCII character
+    but letters and digits separates words.
+    """
+    breaks = _NOT_PLAIN if plain else _IS_SPACE
     data, offsets = text_bytes(texts)
     for rows in row_blocks(offsets, most):
         text = offsets[rows.start : rows.stop + 1]
         block = data[text[0] : text[-1]]
+        if plain:
+            block = _LOWER[block]
         text = text - text[0]
         # One more byte at each end stands for the break there; texts also break at their first byte.
         inside = np.zeros(len(block) + 2, bool)
-        inside[1:-1] = ~_IS_SPACE[block]
+        inside[1:-1] = ~breaks[block]
         starts = inside[1:] & ~inside[:-1]
         ends = inside[:-1] & ~inside[1:]
         joint = text[1:-1]
