@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.decontamination import find_leaks, split_items
+from encore.llm.language import identify_language, train_on
 from encore.llm.near_duplicates import near_duplicate_classes
 from encore.llm.repeated_spans import remove_repeated_spans
+from encore.llm.resampling import good_labels, importance_resample
 from encore.llm.web_archives import archived_pages, write_archives
 from encore.sources.storage import run_folder
 from encore.sources.store import table_path
@@ -42,3 +44,19 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     docs = corpus_table(spark, base, "documents").select("doc_id", "text")
     items = split_items(corpus_table(spark, base, "benchmark"))
     return find_leaks(docs, items).drop("text_key").withColumnRenamed("id", "doc_id")
+
+
+def quality_resample(spark: SparkSession, base: str) -> DataFrame:
+    """The documents that importance resampling towards the labelled good texts draws."""
+    docs = corpus_table(spark, base, "documents").select("doc_id", "text")
+    drawn = importance_resample(docs, good_labels(corpus_table(spark, base, "labels")))
+    return drawn.where("kept").select("doc_id", "log_ratio", "kept")
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's language; a third of the documents is held out from training."""
+    docs = corpus_table(spark, base, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 3
+    network = train_on(docs.where(fold != 1).select("text", "lang"))
+    judged = identify_language(docs.select("doc_id", "text", F.coalesce(fold == 1, F.lit(False)).alias("held_out")), network)
+    return judged.select("doc_id", "held_out", "lang_pred", "score")
