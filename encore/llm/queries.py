@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.decontamination import find_leaks, split_items
 from encore.llm.language import identify_language, train_on
+from encore.llm.mixing import plan_mix
 from encore.llm.near_duplicates import near_duplicate_classes
+from encore.llm.quality_rules import judge_quality
 from encore.llm.repeated_spans import remove_repeated_spans
 from encore.llm.resampling import good_labels, importance_resample
+from encore.llm.token_counts import UnigramModel, with_token_counts
+from encore.llm.url_templates import Rule, filter_urls
 from encore.llm.web_archives import archived_pages, write_archives
 from encore.sources.storage import run_folder
 from encore.sources.store import table_path
 
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 
 def corpus_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One corpus table of the folder."""
@@ -60,3 +74,30 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     network = train_on(docs.where(fold != 1).select("text", "lang"))
     judged = identify_language(docs.select("doc_id", "text", F.coalesce(fold == 1, F.lit(False)).alias("held_out")), network)
     return judged.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, with weights 1, 2, 3 in turn."""
+    plan = plan_mix(corpus_table(spark, base, "documents").select("doc_id", "text", "source"))
+    return plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source")
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by what the rules teach about URL templates."""
+    pages = corpus_table(spark, base, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template")
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens of each whole document, with the 32,000 pieces of the file in TOKENIZER_DIR."""
+    model = UnigramModel.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return with_token_counts(corpus_table(spark, base, "documents").select("doc_id", "text"), model).drop("text")
+
+
+def learned_quality_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Text statistics of each document, and whether fixed and learned quality rules keep it."""
+    labels = corpus_table(spark, base, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    judged = judge_quality(corpus_table(spark, base, "documents").select("doc_id", "text"), labels)
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by"
+    )

@@ -72,7 +72,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        return _span_hash(self.data.astype(np.uint64) + np.uint64(1), self.start, self.end, _BYTE_BASE)
+        return span_hashes(self.data, self.start, self.end)
 
     def windows(self, n: int) -> np.ndarray:
         """First words of all windows of n consecutive words of one text."""
@@ -82,6 +82,11 @@ class Words:
         return at[at <= last]
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes data[start:end] for every span."""
+    return _span_hash(data.astype(np.uint64) + np.uint64(1), start, end, _BYTE_BASE)
+
+
 def window_hashes(hashes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
     """A 64-bit hash of the n words from each position in ``at``."""
     if not len(at):
