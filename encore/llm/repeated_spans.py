@@ -2,20 +2,24 @@
 
 The corpus is read as a De Bruijn graph: every window of k consecutive words is
 an edge from its first k - 1 words to its last k - 1. Only edges that two
-documents share matter, and few do, so they are found in three steps:
+documents share matter, and few do, so they are found in a few steps:
 
+0. A text that an earlier document holds word for word needs no graph: all of its
+   windows are repeated. Only the first of such copies goes on.
 1. Each window is filed under the smallest hash among its shorter word
    sequences. Neighbouring windows mostly share that sequence, and equal
    windows always do, so a table a few times smaller than the corpus tells
    which windows can occur in two documents at all.
 2. Those windows become the graph's edges, each with the smallest document and
-   the position where it occurs. An edge joined to its only predecessor, whose
-   only successor it is, lies on a path without branches; such a path is
-   contiguous in its source document, and compacts to its first edge, its last
-   edge and its length.
-3. Documents look up the first edge of each path that an earlier document
-   holds. The span is removed only where its last edge stands at the distance
-   that the source's coordinates give.
+   the position where it occurs. An edge that always follows one and the same
+   edge, and is all that ever follows it, lies on a path without branches; such a
+   path is contiguous in its source document, and compacts to its first edge, its
+   last edge and its length.
+3. Paths are joined to the documents that hold their first edge. The span is
+   removed only where its last edge stands at the distance that the source's
+   coordinates give.
+
+All of it is one plan, in which texts are shuffled once.
 
 Every shuffle is an aggregation with a map-side part or a join that adaptive
 execution can split, so no passage, however common, has to fit in one task.
@@ -28,15 +32,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.words import Words, window_hashes, word_blocks
-from encore.sources.storage import materialize
 
 #: Words of the shorter sequences that windows are filed under.
-KEY_WORDS = 6
+KEY_WORDS = 5
 _NO_ID = (1 << 63) - 1
+_SHORT = (1 << 31) - 1
 
 
 def _window_keys(block: Words, hashes: np.ndarray, at: np.ndarray, k: int, g: int) -> np.ndarray:
@@ -65,23 +70,36 @@ def _keys_of_documents(k: int, g: int):
     return emit
 
 
+def _copied(batch: pa.RecordBatch) -> np.ndarray:
+    """Which rows have a text that an earlier document holds word for word."""
+    lists = batch.column("copies")
+    filled = np.flatnonzero(pc.fill_null(pc.greater(pc.list_value_length(lists), 0), False))
+    out = np.zeros(len(batch), bool)
+    for i in filled.tolist():
+        out[i] = batch.column("text_key")[i].as_py() in lists[i].as_py()
+    return out
+
+
 def _edges_of_documents(k: int, g: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id").to_numpy()
             lists = batch.column("keys")
-            for block in word_blocks(batch.column("text")):
+            copied = pa.array(_copied(batch))
+            # A text that is a copy counts as empty here.
+            for block in word_blocks(pc.if_else(copied, "", batch.column("text"))):
                 at = block.windows(k)
                 hashes = block.hashes()
                 shared = lists.slice(block.rows.start, block.rows.stop - block.rows.start).flatten()
                 found = np.isin(_window_keys(block, hashes, at, k, g), shared.to_numpy().view(np.uint64))
                 row = block.row()[at]
                 edges = window_hashes(hashes, at, k).view(np.int64)
-                same = row[1:] == row[:-1]
-                before, after = np.zeros_like(edges), np.zeros_like(edges)
-                before[1:][same] = edges[:-1][same]
-                after[:-1][same] = edges[1:][same]
-                where = at - block.bounds[row]
+                # Neighbours only have to be told apart, so half of their bits do.
+                short, same = (edges & _SHORT).astype(np.int32), row[1:] == row[:-1]
+                before, after = np.zeros_like(short), np.zeros_like(short)
+                before[1:][same] = short[:-1][same]
+                after[:-1][same] = short[1:][same]
+                where = (at - block.bounds[row]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x[found]) for x in (edges, before, after, ids[block.rows][row], where)],
                     ["edge", "before", "after", "id", "at"],
@@ -95,7 +113,7 @@ def _covered(block: Words, k: int, paths: pa.Array) -> np.ndarray:
     at, hashes = block.windows(k), None
     marks = np.zeros(len(block.start) + 1, np.int32)
     spans = paths.slice(block.rows.start, block.rows.stop - block.rows.start)
-    listed = np.flatnonzero(spans.is_valid())
+    listed = np.flatnonzero(pc.fill_null(pc.greater(pc.list_value_length(spans), 0), False))
     if len(at) and len(listed):
         hashes = window_hashes(block.hashes(), at, k).view(np.int64)
         first_window = np.searchsorted(at, block.bounds)
@@ -129,9 +147,11 @@ def _without_spans(text: bytes, start: np.ndarray, end: np.ndarray, gone: np.nda
 def _cut(k: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths, texts, own = batch.column("paths"), batch.column("text"), batch.drop_columns(["paths", "id"])
+            paths, texts, copied = batch.column("paths"), batch.column("text"), _copied(batch)
+            own = batch.drop_columns(["paths", "copies", "text_key", "id"])
             for block in word_blocks(texts):
-                gone = _covered(block, k, paths)
+                whole = copied[block.rows] & (np.diff(block.bounds) >= k)
+                gone = _covered(block, k, paths) | whole[block.row()]
                 rows = {"n_words": [], "n_removed": [], "kept_sha256": [], "kept_text": []}
                 for i in range(len(block.bounds) - 1):
                     a, b = block.bounds[i], block.bounds[i + 1]
@@ -159,6 +179,11 @@ def _cut(k: int):
     return emit
 
 
+def _short(edge: str | Column) -> Column:
+    """The half of an edge's hash that neighbours know it by."""
+    return (F.col(edge) if isinstance(edge, str) else edge).bitwiseAND(F.lit(_SHORT)).cast("int")
+
+
 def compacted_paths(edges: DataFrame) -> DataFrame:
     """Unbranched paths (head, tail, windows, source) of edges that several documents share.
 
@@ -166,20 +191,15 @@ def compacted_paths(edges: DataFrame) -> DataFrame:
     occurrences, ``before`` and ``after`` its neighbours, null where they differ
     between occurrences.
     """
-    previous = edges.select(
-        F.col("edge").alias("before"), F.col("after").alias("leads_to"), F.col("first").alias("came")
-    )
+    in_source = Window.partitionBy("source").orderBy("at", "edge")
+    placed = edges.select("edge", F.col("first.id").alias("source"), F.col("first.at").alias("at"), "before", "after")
     follows = (
-        (F.col("leads_to") == F.col("edge"))
-        & (F.col("came.id") == F.col("first.id"))
-        & (F.col("came.at") + 1 == F.col("first.at"))
+        (F.lag("at").over(in_source) + 1 == F.col("at"))
+        & (F.lag("after").over(in_source) == _short("edge"))
+        & (_short(F.lag("edge").over(in_source)) == F.col("before"))
     )
-    linked = edges.join(previous, "before", "left").select(
-        "edge", F.col("first.id").alias("source"), F.col("first.at").alias("at"),
-        F.coalesce(follows, F.lit(False)).alias("follows"),
-    )
-    in_source = Window.partitionBy("source").orderBy("at", "edge")
-    numbered = linked.withColumn("path", F.sum(F.when(F.col("follows"), 0).otherwise(1)).over(in_source))
+    linked = placed.withColumn("begins", F.when(follows, 0).otherwise(1))
+    numbered = linked.withColumn("path", F.sum("begins").over(in_source))
     return numbered.groupBy("source", "path").agg(
         F.min_by("edge", "at").alias("head"),
         F.max_by("edge", "at").alias("tail"),
@@ -201,13 +221,26 @@ def remove_repeated_spans(docs: DataFrame, k: int = 13, id_col: str = "doc_id",
     """
     added = ["n_words", "n_removed", "kept_sha256", "kept_text"]
     docs = docs.drop(*added)
-    row_id = F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id")
-    texts = docs.select(row_id, F.col(text_col).alias("text"))
-    keys = texts.mapInArrow(_keys_of_documents(k, KEY_WORDS), "key long, id long")
+    # Numbered names, so that no column of the input can clash with those used here.
+    others = {c: f"_{i}" for i, c in enumerate(docs.columns) if c != text_col}
+    own = list(others.values())
+    rows = docs.select(
+        *[F.col(c).alias(n) for c, n in others.items()],
+        F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
+        F.xxhash64(text_col, F.octet_length(text_col)).alias("text_key"), F.col(text_col).alias("text"),
+    )
+    keyed = rows.select("id", "text_key").where("text_key is not null")
+    copied = (
+        keyed.join(keyed.groupBy("text_key").agg(F.min("id").alias("low")), "text_key").where("id > low")
+        .select("id", F.col("text_key").alias("copy"))
+    )
+    keys = rows.select("id", "text").mapInArrow(_keys_of_documents(k, KEY_WORDS), "key long, id long")
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    listed = keys.join(shared.select("key"), "key", "left_semi").groupBy("id").agg(F.collect_set("key").alias("keys"))
-    found = texts.join(listed, "id").mapInArrow(
-        _edges_of_documents(k, KEY_WORDS), "edge long, before long, after long, id long, at long"
+    listed = keys.join(shared.select("key"), "key", "left_semi").unionByName(copied, allowMissingColumns=True)
+    listed = listed.groupBy("id").agg(F.collect_set("key").alias("keys"), F.collect_set("copy").alias("copies"))
+    # Both joins of the texts take the same columns, so that Spark shuffles them once.
+    found = rows.join(listed, "id").mapInArrow(
+        _edges_of_documents(k, KEY_WORDS), "edge long, before int, after int, id long, at int"
     )
 
     def only(c: str) -> Column:
@@ -218,21 +251,12 @@ def remove_repeated_spans(docs: DataFrame, k: int = 13, id_col: str = "doc_id",
         .agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"), only("before"), only("after"))
         .where("first.id < last")
     )
-    paths = compacted_paths(materialize(edges.drop("last")))
-    per_document = (
-        found.select(F.col("edge").alias("head"), "id")
-        .join(paths, "head")
-        .where("source < id")
-        .groupBy("id")
-        .agg(F.collect_set(F.struct("head", "tail", "windows")).alias("paths"))
-    )
-    # Numbered names, so that no column of the input can clash with those used here.
-    others = {c: f"_{i}" for i, c in enumerate(docs.columns) if c != text_col}
-    own = list(others.values())
-    named = docs.select(*[F.col(c).alias(n) for c, n in others.items()], row_id, F.col(text_col).alias("text"))
-    joined = named.join(per_document, "id", "left")
+    held = found.select(F.col("edge").alias("head"), "id").join(compacted_paths(edges), "head").where("source < id")
+    held = held.select("id", F.struct("head", "tail", "windows").alias("path")).unionByName(copied, allowMissingColumns=True)
+    per_document = held.groupBy("id").agg(F.collect_set("path").alias("paths"), F.collect_set("copy").alias("copies"))
+    joined = rows.join(per_document, "id", "left")
     schema = ", ".join(f"{n} {docs.schema[c].dataType.simpleString()}" for c, n in others.items())
     schema += ", text string, n_words long, n_removed long, kept_sha256 string, kept_text string"
-    cut = joined.select(*own, "text", "id", "paths").mapInArrow(_cut(k), schema)
+    cut = joined.select(*own, "text", "id", "text_key", "paths", "copies").mapInArrow(_cut(k), schema)
     back = [F.col(others.get(c, "text")).alias(c) for c in docs.columns]
     return cut.select(*back, *added)
