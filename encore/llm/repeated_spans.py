@@ -12,7 +12,7 @@ documents share matter, and few do, so they are found in a few steps:
    which windows can occur in two documents at all.
 2. Those windows become the graph's edges, each with the smallest document and
    the position where it occurs. An edge that always follows one and the same
-   edge, and is all that ever follows it, lies on a path without branches; such a
+   edge, and always comes after it, lies on a path without branches; such a
    path is contiguous in its source document, and compacts to its first edge, its
    last edge and its length.
 3. Paths are joined to the documents that hold their first edge. The span is
@@ -33,7 +33,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.words import Words, window_hashes, word_blocks
@@ -96,13 +96,12 @@ def _edges_of_documents(k: int, g: int):
                 edges = window_hashes(hashes, at, k).view(np.int64)
                 # Neighbours only have to be told apart, so half of their bits do.
                 short, same = (edges & _SHORT).astype(np.int32), row[1:] == row[:-1]
-                before, after = np.zeros_like(short), np.zeros_like(short)
+                before = np.zeros_like(short)
                 before[1:][same] = short[:-1][same]
-                after[:-1][same] = short[1:][same]
                 where = (at - block.bounds[row]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[found]) for x in (edges, before, after, ids[block.rows][row], where)],
-                    ["edge", "before", "after", "id", "at"],
+                    [pa.array(x[found]) for x in (edges, before, ids[block.rows][row], where)],
+                    ["edge", "before", "id", "at"],
                 )
 
     return emit
@@ -179,26 +178,21 @@ def _cut(k: int):
     return emit
 
 
-def _short(edge: str | Column) -> Column:
-    """The half of an edge's hash that neighbours know it by."""
-    return (F.col(edge) if isinstance(edge, str) else edge).bitwiseAND(F.lit(_SHORT)).cast("int")
-
-
 def compacted_paths(edges: DataFrame) -> DataFrame:
-    """Unbranched paths (head, tail, windows, source) of edges that several documents share.
+    """Unbranched paths (head, tail, windows, source) of edges that occur several times.
 
-    ``edges`` has one row per edge: ``first`` is the smallest (id, at) of its
-    occurrences, ``before`` and ``after`` its neighbours, null where they differ
-    between occurrences.
+    ``edges`` has one row per edge: ``source`` is the smallest id that has it, ``at``
+    a position there, ``n`` its number of occurrences, ``before`` the edge before it, null where that differs between
+    occurrences. Where one edge comes before all occurrences of another and both
+    occur equally often, the other also comes after all of its own.
     """
     in_source = Window.partitionBy("source").orderBy("at", "edge")
-    placed = edges.select("edge", F.col("first.id").alias("source"), F.col("first.at").alias("at"), "before", "after")
     follows = (
         (F.lag("at").over(in_source) + 1 == F.col("at"))
-        & (F.lag("after").over(in_source) == _short("edge"))
-        & (_short(F.lag("edge").over(in_source)) == F.col("before"))
+        & (F.lag("n").over(in_source) == F.col("n"))
+        & (F.lag("edge").over(in_source).bitwiseAND(F.lit(_SHORT)) == F.col("before"))
     )
-    linked = placed.withColumn("begins", F.when(follows, 0).otherwise(1))
+    linked = edges.withColumn("begins", F.when(follows, 0).otherwise(1))
     numbered = linked.withColumn("path", F.sum("begins").over(in_source))
     return numbered.groupBy("source", "path").agg(
         F.min_by("edge", "at").alias("head"),
@@ -235,21 +229,19 @@ def remove_repeated_spans(docs: DataFrame, k: int = 13, id_col: str = "doc_id",
         .select("id", F.col("text_key").alias("copy"))
     )
     keys = rows.select("id", "text").mapInArrow(_keys_of_documents(k, KEY_WORDS), "key long, id long")
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     listed = keys.join(shared.select("key"), "key", "left_semi").unionByName(copied, allowMissingColumns=True)
     listed = listed.groupBy("id").agg(F.collect_set("key").alias("keys"), F.collect_set("copy").alias("copies"))
     # Both joins of the texts take the same columns, so that Spark shuffles them once.
     found = rows.join(listed, "id").mapInArrow(
-        _edges_of_documents(k, KEY_WORDS), "edge long, before int, after int, id long, at int"
+        _edges_of_documents(k, KEY_WORDS), "edge long, before int, id long, at int"
     )
-
-    def only(c: str) -> Column:
-        return F.when(F.min(c) == F.max(c), F.min(c)).alias(c)
-
+    # Only what paths need is aggregated: this shuffle has a row for each repeated window of the corpus.
+    before = F.when(F.min("before") == F.max("before"), F.min("before"))
     edges = (
         found.groupBy("edge")
-        .agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"), only("before"), only("after"))
-        .where("first.id < last")
+        .agg(F.min("id").alias("source"), F.min_by("at", "id").alias("at"), before.alias("before"), F.count("id").alias("n"))
+        .where("n > 1")
     )
     held = found.select(F.col("edge").alias("head"), "id").join(compacted_paths(edges), "head").where("source < id")
     held = held.select("id", F.struct("head", "tail", "windows").alias("path")).unionByName(copied, allowMissingColumns=True)
