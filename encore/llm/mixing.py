@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.sources.storage import materialize
+from encore.llm.steps import finished
 
 #: A document is used at most this many times.
 MOST_EPOCHS = 3
@@ -64,7 +64,7 @@ def plan_mix(
 
     Null and empty texts have size 0 and are not taken. A null source is a source.
     """
-    sized = materialize(
+    sized = finished(
         docs.select(
             F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64(text_col).alias("text_key"),
             F.col(source_col).alias("source"),

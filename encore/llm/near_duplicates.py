@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.steps import finished
 from encore.llm.words import Words, mix, window_hashes, word_blocks
 from encore.operators.graph import connected_components
-from encore.sources.storage import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -200,7 +200,7 @@ def near_duplicate_classes(
         F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
         F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"),
     )
-    sketches = materialize(
+    sketches = finished(
         texts.mapInArrow(_sketch, "id long, text_key long, set_key long, shingles long, bands array<long>")
     )
     full = sketches.where("shingles > 0")
@@ -213,7 +213,7 @@ def near_duplicate_classes(
     near = filed.join(shared, "band").where("set_key > low").select(F.col("set_key").alias("src"), F.col("low").alias("dst"))
     groups = connected_components(near.distinct()).withColumnRenamed("node", "set_key")
 
-    members = materialize(groups.join(sets, "set_key"))
+    members = finished(groups.join(sets, "set_key"))
     blocks = members.groupBy("component_id").agg(
         F.ceil(F.sum("shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
@@ -226,7 +226,7 @@ def near_duplicate_classes(
             "set_key", "copies", F.col("first.id").alias("id"), F.col("first.text_key").alias("text_key"),
         )
     )
-    links = materialize(
+    links = finished(
         meeting.join(texts, ["id", "text_key"])
         .groupBy("component_id", "i", "j")
         .applyInArrow(_links_of_group(threshold, tolerance), "set_key long, links long, towards long")

@@ -19,7 +19,7 @@ documents share matter, and few do, so they are found in a few steps:
    removed only where its last edge stands at the distance that the source's
    coordinates give.
 
-All of it is one plan, in which texts are shuffled once.
+The last three are one plan, in which texts are shuffled once.
 
 Every shuffle is an aggregation with a map-side part or a join that adaptive
 execution can split, so no passage, however common, has to fit in one task.
@@ -36,6 +36,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.llm.steps import finished
 from encore.llm.words import Words, window_hashes, word_blocks
 
 #: Words of the shorter sequences that windows are filed under.
@@ -231,7 +232,9 @@ def remove_repeated_spans(docs: DataFrame, k: int = 13, id_col: str = "doc_id",
     keys = rows.select("id", "text").mapInArrow(_keys_of_documents(k, KEY_WORDS), "key long, id long")
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     listed = keys.join(shared.select("key"), "key", "left_semi").unionByName(copied, allowMissingColumns=True)
-    listed = listed.groupBy("id").agg(F.collect_set("key").alias("keys"), F.collect_set("copy").alias("copies"))
+    listed = finished(
+        listed.groupBy("id").agg(F.collect_set("key").alias("keys"), F.collect_set("copy").alias("copies"))
+    )
     # Both joins of the texts take the same columns, so that Spark shuffles them once.
     found = rows.join(listed, "id").mapInArrow(
         _edges_of_documents(k, KEY_WORDS), "edge long, before int, id long, at int"

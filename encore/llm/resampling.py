@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.steps import finished
 from encore.llm.words import mix, row_blocks, text_bytes, word_blocks
-from encore.sources.storage import materialize
 
 #: Labelled rows that the target model is learned from, at most.
 TRAINING_ROWS = 100_000
@@ -143,7 +143,7 @@ def importance_resample(
         uniform = (F.shiftrightunsigned(F.xxhash64(*key, F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
         return ratio - F.log(-F.log(uniform))
 
-    ratios = materialize(
+    ratios = finished(
         marked.select("good", score("text").alias("ratio"), F.xxhash64("id", "text").alias("key"))
         .withColumn("value", noisy(F.col("ratio"), F.col("key")))
     )

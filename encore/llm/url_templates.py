@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.sources.storage import materialize
+from encore.llm.steps import finished
 
 #: Segments of a path that templates tell apart; what follows them is one wildcard.
 DEPTH = 3
@@ -67,7 +67,7 @@ def with_templates(urls: DataFrame) -> DataFrame:
     known = urls.withColumn("_rest", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn("template", F.lit(""))
     for _ in range(DEPTH):
         # Each level reads the last one three times, so it is written out in between.
-        known = materialize(known.withColumn("_segment", F.get("_rest", F.lit(0))))
+        known = finished(known.withColumn("_segment", F.get("_rest", F.lit(0))))
         counts = known.where("_segment is not null").groupBy("host", "template", "_segment").agg(F.sum("pages").alias("n"))
         siblings = counts.groupBy("host", "template").agg(F.sum("n").alias("all"))
         stands_out = (F.col("n") >= LEAST_PAGES) & (F.col("n") >= LEAST_SHARE * F.col("all"))
@@ -116,7 +116,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url") -
     split = pages.select(*[F.col(c).alias(n) for c, n in own.items()], host.alias("host"), path.alias("path"))
     ruled = split.withColumns({"rule": _first_fit(rules, "rule"), "_ruled": _first_fit(rules, "verdict")})
     urls = ruled.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"), F.first("_ruled").alias("verdict"))
-    urls = materialize(with_templates(urls))
+    urls = finished(with_templates(urls))
     labelled = urls.where("verdict is not null").withColumn("blocked", F.col("verdict") == "block")
     learned = urls.select("host", "path", "template").join(
         blocked_templates(labelled).withColumn("_blocked", F.lit("block")), ["host", "template"], "left"

@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.sources.storage import materialize, run_folder
+from encore.llm.steps import finished
+from encore.sources.storage import run_folder
 
 MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
@@ -144,17 +145,17 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def reached_runs(runs: DataFrame) -> DataFrame:
     """The runs (path, start, next) that a chain from their file's start arrives at, by pointer jumping."""
     jumps = runs.select("path", "start", "next")
-    reached = materialize(runs.where("start = 0").select("path", "start"))
+    reached = finished(runs.where("start = 0").select("path", "start"))
     known = reached.count()
     while True:
         further = reached.join(jumps, ["path", "start"]).select("path", F.col("next").alias("start"))
-        wider = materialize(reached.unionByName(further.join(runs, ["path", "start"], "left_semi")).distinct())
+        wider = finished(reached.unionByName(further.join(runs, ["path", "start"], "left_semi")).distinct())
         count = wider.count()
         if count == known:
             return reached
         reached, known = wider, count
         ahead = jumps.select("path", F.col("start").alias("next"), F.col("next").alias("beyond"))
-        jumps = materialize(jumps.join(ahead, ["path", "next"]).select("path", "start", F.col("beyond").alias("next")))
+        jumps = finished(jumps.join(ahead, ["path", "next"]).select("path", "start", F.col("beyond").alias("next")))
 
 
 def pieces_of_records(candidates: DataFrame) -> DataFrame:
@@ -166,13 +167,13 @@ def pieces_of_records(candidates: DataFrame) -> DataFrame:
     ordered = candidates.withColumn("after", F.lead("at").over(in_file)).withColumn("came", F.lag("next").over(in_file))
     targets = ordered.where("next != after").select("path", F.col("next").alias("at"), F.lit(True).alias("target")).distinct()
     begins = F.col("target").isNotNull() | F.col("came").isNull() | (F.col("came") != F.col("at"))
-    numbered = materialize(
+    numbered = finished(
         ordered.join(targets, ["path", "at"], "left")
         .withColumn("start", F.last(F.when(begins, F.col("at")), ignorenulls=True).over(in_file))
         .select("path", "at", "next", "start")
     )
     runs = numbered.groupBy("path", "start").agg(F.max_by("next", "at").alias("next"))
-    reached = reached_runs(materialize(runs)).withColumn("reached", F.lit(True))
+    reached = reached_runs(finished(runs)).withColumn("reached", F.lit(True))
     owner = F.last(F.when(F.col("reached"), F.struct("at", "next")), ignorenulls=True).over(in_file)
     owned = numbered.join(reached, ["path", "start"], "left").withColumn("owner", owner)
     whole = F.lead("at").over(in_file)
@@ -219,7 +220,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     def page(field: str) -> Column:
         return F.regexp_extract(F.col("fields")[field], "urn:page:([0-9-]+)", 1).try_cast("long")
 
-    records = materialize(
+    records = finished(
         read_archives(spark, folder).select(
             page("warc-record-id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
             F.sha2("payload", 256).alias("payload_digest"), F.col("fields")["warc-type"].alias("record_type"),
