@@ -74,7 +74,7 @@ def text_statistics(block: Words) -> list[np.ndarray]:
     feeds = np.flatnonzero(data == 10)
     start = np.union1d(block.text[:-1], feeds + 1)
     start = start[start < len(data)]
-    end = np.append(start[1:], len(data))
+    end = np.append(start[1:], len(data))[: len(start)]
     end = end - (data[end - 1] == 10)
     words_before = np.searchsorted(block.start, np.stack([start, end]))
     full = words_before[1] > words_before[0]
