@@ -102,6 +102,12 @@ def whole_months(start: str | Column, end: str | Column) -> Column:
     """Whole calendar months from ``start`` to ``end``.
 
     A month counts only once ``end`` reaches the day and time of day of
-    ``start``; the end of a shorter month does not complete one.
+    ``start``: from 31 January 10:00 to 1 March 09:00 it is one.
     """
-    return F.timestamp_diff("MONTH", col(start), col(end))
+
+    def in_month(ts: Column) -> Column:
+        return F.struct(F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.extract(F.lit("SECOND"), ts))
+
+    start, end = col(start), col(end)
+    months = (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+    return months - F.when(in_month(end) < in_month(start), 1).otherwise(0)

@@ -5,12 +5,12 @@
 * :func:`top_per_group` filters on a rank window; Spark inserts a partial
   ``WindowGroupLimit`` before the shuffle, so a hot group is cut to its top
   rows on the map side.
-* :func:`ordered_running` and :func:`rank_by` number and rank a whole table.
-  The input is materialized once and its size checked: a table of at most
-  ``SINGLE_TASK_ROWS`` rows takes one ordered window; a larger one is
-  range-sorted across all partitions, row numbers come from the sort, and
-  small per-partition totals turn local numbers into global ones, so no
-  single task ever holds a table that grows with the data.
+* :func:`ordered_running` and :func:`rank_by` number and rank a whole table
+  that grows with the data. It is range-sorted across all partitions, row
+  numbers come from the sort, and small per-partition totals turn local numbers
+  into global ones, so no single task ever holds the table.
+* :func:`rank_fixed` ranks a table that doesn't grow, such as genres, with one
+  lazy window.
 """
 
 from __future__ import annotations
@@ -25,15 +25,6 @@ from encore.sources.storage import materialize
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
-# Largest table ranked with one ordered window in a single task. The row
-# count is checked on the materialized input; larger tables take the
-# distributed sort.
-SINGLE_TASK_ROWS = 100_000
-
-
-def _fits_one_task(df: DataFrame, limit: int) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows of ``df`` in ``order`` (give ``order`` a unique tie-breaker)."""
@@ -61,13 +52,11 @@ def ordered_running(
     *,
     position: str = "position",
     sums: dict[str, Column] | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add the 1-based ``position`` of each row in ``order`` and inclusive running sums.
 
-    ``order`` must be a total order (end it with a unique key). The input is
-    materialized; at most ``single_task_rows`` rows are numbered by one
-    ordered window. Otherwise the table is range-partitioned by the sort, each row takes its number inside its
+    ``order`` must be a total order (end it with a unique key). The table is
+    range-partitioned by the sort, each row takes its number inside its
     partition from the sort, and the numbered table is checkpointed so that
     the numbers survive retries. A table of one row per partition gives each
     partition its offset. Running sums add a window per partition, which
@@ -77,14 +66,6 @@ def ordered_running(
     base = df
     for name, value in sums.items():
         base = base.withColumn(f"_v_{name}", value)
-    base = materialize(base)
-    if _fits_one_task(base, single_task_rows):
-        whole = Window.orderBy(*order)
-        upto_row = whole.rowsBetween(Window.unboundedPreceding, 0)
-        out = base.withColumn(position, F.row_number().over(whole).cast("long"))
-        for n in sums:
-            out = out.withColumn(n, F.sum(f"_v_{n}").over(upto_row))
-        return out.drop(*[f"_v_{n}" for n in sums])
     numbered = materialize(base.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))
@@ -119,26 +100,24 @@ def rank_by(
     name: str = "rank",
     descending: bool = True,
     dense: bool = False,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``name`` = 1 + number of rows whose ``by`` values come strictly first.
 
     Ties share a rank and gaps follow (``dense=True`` leaves no gaps). The
-    input is materialized; at most ``single_task_rows`` rows are ranked by
-    one ordered window. Otherwise the distinct values are counted, numbered in order by :func:`ordered_running`,
+    distinct values are counted, numbered in order by :func:`ordered_running`
     and joined back; a value shared by many rows is a skewed join key, which
     adaptive execution splits.
     """
     order = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in by]
     df = materialize(df)
-    if _fits_one_task(df, single_task_rows):
-        fn = F.dense_rank if dense else F.rank
-        return df.withColumn(name, fn().over(Window.orderBy(*order)).cast("int"))
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    numbered = ordered_running(
-        counts, order, position="_dense", sums={"_upto": F.col("_n")}, single_task_rows=single_task_rows
-    )
+    numbered = ordered_running(counts, order, position="_dense", sums={"_upto": F.col("_n")})
     rank = F.col("_dense") if dense else F.col("_upto") - F.col("_n") + F.lit(1)
     ranks = numbered.select(*[F.col(c).alias(f"_k_{c}") for c in by], rank.cast("int").alias(name))
     cond = [df[c].eqNullSafe(ranks[f"_k_{c}"]) for c in by]
     return df.join(ranks, cond).drop(*[f"_k_{c}" for c in by])
+
+
+def rank_fixed(df: DataFrame, by: str, *, name: str) -> DataFrame:
+    """Add ``name``, the rank by ``by`` (largest first), to a table whose size doesn't grow with the data."""
+    return df.withColumn(name, F.rank().over(Window.orderBy(F.col(by).desc_nulls_last())).cast("int"))

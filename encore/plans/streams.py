@@ -1,7 +1,7 @@
 """The streaming jobs as functions of (spark, folder of store tables).
 
-Each call streams the table files of ``path`` (one ``<table>.parquet`` file
-per table) into a fresh run folder under the session's shared checkpoint
+Each call streams the tables of ``path`` (``<table>.parquet``, a file or a folder
+of part files) into a fresh run folder under the session's shared checkpoint
 folder, runs until the available files are processed, and returns the
 final table it wrote.
 """
@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.sources.storage import run_folder
-from encore.sources.store import read_table
+from encore.sources.store import read_table, table_path
 from encore.streaming import store_streams as S
 
 
 def _stream(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The table's files: its own folder, or the one file, which a stream has to pick out of ``path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(table_path(path, table))
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return S.read_stream(spark, table_path(path, table), table)
     return S.read_stream(spark, path, table, file_glob=f"{table}.parquet")
 
 

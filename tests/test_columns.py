@@ -49,6 +49,7 @@ def test_whole_months_needs_day_and_time(spark):
         (dt.datetime(2021, 1, 15, 12), dt.datetime(2021, 2, 15, 11), 0),
         (dt.datetime(2021, 1, 15, 12), dt.datetime(2021, 2, 15, 12), 1),
         (dt.datetime(2020, 3, 1), dt.datetime(2025, 2, 28), 59),
+        (dt.datetime(2021, 1, 31, 10), dt.datetime(2021, 3, 1, 9), 1),
     ]
     df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz, m int")
     got = [(r[0], r[1]) for r in df.select(C.whole_months("a", "b"), "m").collect()]

@@ -1,7 +1,7 @@
 """The whole-table ranking primitives against plain Python on small made-up rows.
 
-Every test also forces the distributed path (``single_task_rows=0``) over
-several partitions, so the range sort and partition offsets are exercised.
+The rows lie in several partitions, so the range sort and partition offsets are
+exercised.
 """
 
 from __future__ import annotations
@@ -30,15 +30,13 @@ def _rows(n=300, seed=7):
     return out
 
 
-@pytest.mark.parametrize("limit", [0, 100_000])
-def test_positions_and_running_sums(spark, limit):
+def test_positions_and_running_sums(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "id long, v decimal(10,2)").repartition(5)
     got = ordered_running(
         df.where("v IS NOT NULL"),
         [F.desc("v"), F.asc("id")],
         sums={"cum": F.col("v")},
-        single_task_rows=limit,
     ).collect()
     want = sorted([r for r in rows if r[1] is not None], key=lambda r: (-r[1], r[0]))
     cum = Decimal(0)
@@ -49,12 +47,11 @@ def test_positions_and_running_sums(spark, limit):
     assert {r["id"]: (r["position"], r["cum"]) for r in got} == expected
 
 
-@pytest.mark.parametrize("limit", [0, 100_000])
 @pytest.mark.parametrize("dense", [False, True])
-def test_rank_with_ties_and_nulls(spark, limit, dense):
+def test_rank_with_ties_and_nulls(spark, dense):
     rows = _rows()
     df = spark.createDataFrame(rows, "id long, v decimal(10,2)").repartition(4)
-    got = {r["id"]: r["r"] for r in rank_by(df, ["v"], name="r", dense=dense, single_task_rows=limit).collect()}
+    got = {r["id"]: r["r"] for r in rank_by(df, ["v"], name="r", dense=dense).collect()}
     values = [v for _, v in rows]
     known = sorted({v for v in values if v is not None}, reverse=True)
     for i, v in rows:
