@@ -3,8 +3,8 @@
 Test items form a BM25 inverted index, small enough to travel with each task.
 Every passage of every document is a query against it. Postings carry the share
 of the item's own best score that a word gives, so one threshold fits items of
-any length. Block-max WAND skips items whose bounds can't reach the threshold
-and returns all that do. Each of those is verified by the word sequences of its
+any length. Block-max WAND skips blocks of items whose bounds can't reach the
+threshold, then items, and returns all that do reach it. Each of those is verified by the word sequences of its
 question and of its answer that the passage holds.
 """
 
@@ -29,7 +29,8 @@ GRAM_WORDS = 5
 INDEX_BYTES = 32 << 20
 
 _K1, _B = 1.2, 0.75
-_POSTINGS_BLOCK = 16
+#: Neighbouring items that share one bound for each term.
+ITEM_BLOCK = 4
 
 
 def _grams(hashes: np.ndarray) -> np.ndarray:
@@ -56,7 +57,9 @@ class ItemIndex:
     items: np.ndarray  #: the item of each posting, ascending within a term
     share: np.ndarray  #: the part of the item's own score that the word gives
     most: np.ndarray  #: each term's largest share
-    essential: np.ndarray  #: terms without which no item reaches the threshold
+    block_first: np.ndarray  #: block postings of term i are block_first[i]:block_first[i + 1]
+    blocks: np.ndarray  #: blocks of neighbouring items that hold the term
+    bounds: np.ndarray  #: the term's largest share in the block
     least: float
     longest: int  #: words of the longest item
     questions: list[np.ndarray]
@@ -78,53 +81,54 @@ class ItemIndex:
         share = share / np.bincount(item, share, minlength=len(words))[item]
         first = np.searchsorted(term, np.arange(len(terms) + 1))
         most = np.maximum.reduceat(share, first[:-1]) if len(terms) else np.zeros(0)
-        order = np.argsort(most)
-        essential = np.ones(len(terms), bool)
-        essential[order[np.cumsum(most[order]) < least]] = False
+        at, of = np.unique(term * (len(words) // ITEM_BLOCK + 1) + item // ITEM_BLOCK, return_inverse=True)
+        bound = np.zeros(len(at))
+        np.maximum.at(bound, of, share)
+        block_term, block = np.divmod(at, len(words) // ITEM_BLOCK + 1)
         return cls(
-            ids, terms, first, item, share, most, essential, least, int(size.max(initial=0)),
+            ids, terms, first, item, share, most, np.searchsorted(block_term, np.arange(len(terms) + 1)), block, bound,
+            least, int(size.max(initial=0)),
             [_grams(h) for h in question], [_grams(h) for h in answer],
         )
 
-    def search(self, terms: np.ndarray) -> list[tuple[int, float]]:
-        """Every item whose score for a passage of these distinct terms reaches the threshold."""
-        found = []
-        at, end, most = self.first[terms].tolist(), self.first[terms + 1].tolist(), self.most[terms].tolist()
-        items, share = self.items, self.share
-        cursors = [[int(items[a]), a, e, m] for a, e, m in zip(at, end, most, strict=True)]
+    def live_blocks(self, passage: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(passage, block of items) wherever the sum of the terms' bounds reaches the threshold.
+
+        ``passage`` and ``term`` list each passage's distinct terms.
+        """
+        count = self.block_first[term + 1] - self.block_first[term]
+        posting = np.arange(count.sum()) + np.repeat(self.block_first[term] - (np.cumsum(count) - count), count)
+        pairs, of = np.unique(np.repeat(passage, count) * (len(self.ids) + 1) + self.blocks[posting], return_inverse=True)
+        live = pairs[np.bincount(of, self.bounds[posting], minlength=len(pairs)) >= self.least - 1e-9]
+        return np.divmod(live, len(self.ids) + 1)
+
+    def search(self, terms: np.ndarray, block: int) -> list[tuple[int, float]]:
+        """The block's items whose score for a passage of these distinct terms reaches the threshold (WAND)."""
+        found, cursors = [], []
+        for t in terms.tolist():
+            a, b = self.first[t], self.first[t + 1]
+            a, b = a + np.searchsorted(self.items[a:b], (block * ITEM_BLOCK, (block + 1) * ITEM_BLOCK))
+            if a < b:
+                cursors.append([int(self.items[a]), int(a), int(b), float(self.most[t])])
         while cursors:
             cursors.sort(key=lambda c: c[0])
             bound, pivot = 0.0, None
-            for n, cursor in enumerate(cursors):
-                bound += cursor[3]
-                if bound >= self.least:
-                    pivot = cursor[0]
+            for item, _, _, most in cursors:
+                bound += most
+                if bound >= self.least - 1e-9:
+                    pivot = item
                     break
-            if pivot is None:
+            if pivot is None:  # what is left can't reach the threshold
                 break
-            ahead = [c for c in cursors[: n + 1] if c[0] < pivot]
-            if ahead:
-                target = pivot
-            else:
-                here = [c for c in cursors if c[0] == pivot]
-                limits, bound = [], 0.0
-                for c in here:
-                    stop = min(c[1] + _POSTINGS_BLOCK, c[2])
-                    bound += share[c[1] : stop].max()
-                    limits.append(items[stop - 1])
-                ahead = here
-                if bound < self.least:  # nor does any item before the next block or the next cursor
-                    others = [c[0] for c in cursors[len(here) :][:1]]
-                    target = min([int(min(limits)) + 1, *others])
-                else:
-                    score = float(sum(share[c[1]] for c in here))
-                    if score >= self.least:
-                        found.append((pivot, score))
-                    target = pivot + 1
-            for c in ahead:
-                c[1] += int(np.searchsorted(items[c[1] : c[2]], target))
-                c[0] = int(items[c[1]]) if c[1] < c[2] else -1
-            cursors = [c for c in cursors if c[0] >= 0]
+            if cursors[0][0] == pivot:
+                score = sum(float(self.share[at]) for item, at, _, _ in cursors if item == pivot)
+                if score >= self.least:
+                    found.append((pivot, score))
+                pivot += 1
+            for cursor in cursors:
+                while cursor[1] < cursor[2] and self.items[cursor[1]] < pivot:
+                    cursor[1] += 1
+            cursors = [[int(self.items[at]), at, end, most] for _, at, end, most in cursors if at < end]
         return found
 
 
@@ -133,24 +137,24 @@ def _leaks_in(block: Words, index: ItemIndex, least_overlap: float) -> Iterator[
     hashes = block.hashes()
     place = np.minimum(np.searchsorted(index.terms, hashes), len(index.terms) - 1)
     known = index.terms[place] == hashes
-    rare = np.flatnonzero(known & index.essential[place])
     # Passages of twice the longest item begin at each multiple of its length, so that one holds any item whole.
-    row = block.row()[rare]
-    number = (rare - block.bounds[row]) // index.longest
-    both = np.concatenate([np.stack([row, number], 1), np.stack([row, number - 1], 1)[number > 0]])
-    for r, n in np.unique(both, axis=0):
-        begin = block.bounds[r] + n * index.longest
-        passage = slice(begin, min(begin + 2 * index.longest, block.bounds[r + 1]))
-        terms = np.unique(place[passage][known[passage]])
-        if index.most[terms].sum() < index.least:
-            continue
-        own = hashes[passage]
-        for item, score in index.search(terms):
+    word = np.flatnonzero(known)
+    row = block.row()[word]
+    number = (word - block.bounds[row]) // index.longest
+    before = np.concatenate(([0], np.cumsum(np.diff(block.bounds) // index.longest + 1)))
+    passage = np.concatenate([before[row] + number, (before[row] + number - 1)[number > 0]])
+    term = np.concatenate([place[word], place[word][number > 0]])
+    passage, term = np.divmod(np.unique(passage * len(index.terms) + term), len(index.terms))
+    for p, items in zip(*index.live_blocks(passage, term), strict=True):
+        r = int(np.searchsorted(before, p, "right")) - 1
+        begin = block.bounds[r] + (p - before[r]) * index.longest
+        own = hashes[begin : min(begin + 2 * index.longest, block.bounds[r + 1])]
+        for item, score in index.search(term[slice(*np.searchsorted(passage, (p, p + 1)))], int(items)):
             shares = []
             for part in (index.questions[item], index.answers[item]):
                 shares.append(_held(own, part) if len(part) else 1.0)
             if min(shares) >= least_overlap:
-                yield int(r), item, score, *shares
+                yield r, item, score, *shares
 
 
 def _held(own: np.ndarray, grams: np.ndarray) -> float:

@@ -32,6 +32,7 @@ def test_search_returns_all_above_the_threshold():
         for t in terms:
             postings = slice(index.first[t], index.first[t + 1])
             scores[index.items[postings]] += index.share[postings]
-        assert [i for i, _ in index.search(terms)] == np.flatnonzero(scores >= 0.3).tolist()
+        _, blocks = index.live_blocks(np.zeros(len(terms), int), terms)
+        assert [i for b in blocks for i, _ in index.search(terms, int(b))] == np.flatnonzero(scores >= 0.3).tolist()
         found += (scores >= 0.3).sum()
     assert found
