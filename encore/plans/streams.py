@@ -34,7 +34,7 @@ def stream_customer_last_purchase(spark: SparkSession, path: str) -> DataFrame:
     run = run_folder(spark, "stream_customer_last_purchase")
     S.customer_last_purchase(_stream(spark, path, "invoice"), f"{run}/state", f"{run}/checkpoint")
     return S.read_state(
-        spark, f"{run}/state", ["customer_id", "invoices", "total_spent", "first_purchase", "last_purchase"]
+        spark, f"{run}/state", ["customer_id"], ["invoices", "total_spent", "first_purchase", "last_purchase"]
     )
 
 
@@ -47,7 +47,7 @@ def stream_genre_units(spark: SparkSession, path: str) -> DataFrame:
         f"{run}/state",
         f"{run}/checkpoint",
     )
-    return S.read_state(spark, f"{run}/state", ["genre_id", "genre", "units", "revenue"])
+    return S.read_state(spark, f"{run}/state", ["genre_id", "genre"], ["units", "revenue"])
 
 
 def stream_country_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
@@ -55,4 +55,4 @@ def stream_country_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
     S.country_daily_revenue(
         _stream(spark, path, "invoice"), _stream(spark, path, "invoice_line"), run, f"{run}/checkpoint"
     )
-    return S.read_state(spark, f"{run}/daily", ["billing_country", "day", "invoices", "lines", "revenue"])
+    return S.read_state(spark, f"{run}/daily", ["billing_country", "day"], ["invoices", "lines", "revenue"])

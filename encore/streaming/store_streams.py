@@ -7,10 +7,10 @@ counting:
 
 * The line ingest appends to a file sink, whose commit log makes each
   micro-batch land exactly once.
-* The state tables are upserted per micro-batch. Every upsert writes full
-  values (the aggregate so far, never an increment) into the partitions the
-  batch touches, with dynamic partition overwrite, so replaying a batch
-  after a failure rewrites the same rows.
+* The state tables only grow. Every micro-batch writes full values (the
+  aggregate so far, never an increment) of the keys it touches to a folder of
+  its own, and readers take each key's latest row. A batch that stops half-way
+  harms no earlier one, and its replay rewrites its own folder alone.
 
 No job uses a watermark: a row that arrives late still updates its own key
 or day, so de-duplication and join state are kept for every key seen. For
@@ -19,20 +19,12 @@ large streams, run with the RocksDB state store provider.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from encore.functions import columns as C
 from encore.sources.schemas import STORE_SCHEMAS
 
-# Number of hash buckets of a keyed state table; each upsert rewrites only
-# the buckets its micro-batch touches.
-STATE_BUCKETS = 16
-
-
 def read_stream(
     spark: SparkSession, folder: str, table: str, *, file_glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
@@ -54,38 +46,9 @@ def _run(writer) -> None:
     query.awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def upsert_by_key(spark: SparkSession, updates: DataFrame, table: str, key: str, buckets: int = STATE_BUCKETS) -> None:
-    """Replace the rows of ``updates``' keys in a bucketed Parquet table, keeping all others.
-
-    Only the buckets holding updated keys are read and rewritten.
-    """
-    rows = updates.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    if _exists(spark, table):
-        touched = rows.select("bucket").distinct()
-        current = spark.read.parquet(table).join(touched, "bucket", "left_semi")
-        kept = current.join(rows.select(key), key, "left_anti")
-        rows = kept.unionByName(rows)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
-
-
-def _upsert_batches(table: str, key: str, buckets: int) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        upsert_by_key(batch.sparkSession, batch, table, key, buckets)
-
-    return write
+def write_state(updates: DataFrame, table: str, batch_id: int) -> None:
+    """Store the new rows of the keys that a micro-batch touched, in the batch's own folder."""
+    updates.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
 
 def ingest_invoice_lines(lines: DataFrame, table: str, checkpoint: str) -> None:
@@ -99,7 +62,7 @@ def ingest_invoice_lines(lines: DataFrame, table: str, checkpoint: str) -> None:
     )
 
 
-def customer_last_purchase(invoices: DataFrame, table: str, checkpoint: str, buckets: int = STATE_BUCKETS) -> None:
+def customer_last_purchase(invoices: DataFrame, table: str, checkpoint: str) -> None:
     """Keep one row per customer id: invoices, spend and first and last purchase."""
     state = invoices.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("invoices"),
@@ -110,13 +73,11 @@ def customer_last_purchase(invoices: DataFrame, table: str, checkpoint: str, buc
     _run(
         state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_batches(table, "customer_id", buckets))
+        .foreachBatch(lambda batch, batch_id: write_state(batch, table, batch_id))
     )
 
 
-def genre_units(
-    lines: DataFrame, track: DataFrame, genre: DataFrame, table: str, checkpoint: str, buckets: int = STATE_BUCKETS
-) -> None:
+def genre_units(lines: DataFrame, track: DataFrame, genre: DataFrame, table: str, checkpoint: str) -> None:
     """Keep running units and revenue per genre id from a stream of lines and the static catalogue."""
     catalogue = track.select("track_id", "genre_id").join(
         genre.select("genre_id", F.col("name").alias("genre")), "genre_id"
@@ -133,41 +94,41 @@ def genre_units(
     _run(
         state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_batches(table, "genre_id", buckets))
+        .foreachBatch(lambda batch, batch_id: write_state(batch, table, batch_id))
     )
 
 
 def country_daily_revenue(invoices: DataFrame, lines: DataFrame, out: str, checkpoint: str) -> None:
     """Keep daily revenue per billing country from streams of invoices and lines.
 
-    Matched lines are stored per (day, micro-batch) under ``out/matched``;
+    Matched lines are stored per (month, micro-batch) under ``out/matched``;
     after each micro-batch the days it touched are recomputed from all their
-    matched lines and rewritten in ``out/daily``. A replayed micro-batch
-    overwrites its own partitions, so nothing counts twice.
+    matched lines, of which only the touched months are read, and stored in
+    ``out/daily``. A replayed micro-batch overwrites its own folders, so
+    nothing counts twice.
     """
     matched = lines.dropDuplicates(["invoice_line_id"]).join(
         invoices.select("invoice_id", "billing_country", "invoice_date"), "invoice_id"
     )
-    matched_path, daily_path = f"{out}/matched", f"{out}/daily"
+    matched_path = f"{out}/matched"
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         per_invoice = batch.groupBy(
             C.country_key("billing_country").alias("billing_country"),
             F.to_date("invoice_date").alias("day"),
             "invoice_id",
         ).agg(F.count(F.lit(1)).alias("lines"), F.sum(C.amount()).alias("revenue"))
-        (
-            per_invoice.withColumn("batch", F.lit(epoch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "batch")
-            .parquet(matched_path)
-        )
-        days = per_invoice.select("day").distinct()
+        month = F.coalesce(F.date_format("day", "'m'yyyyMM"), F.lit("undated"))
+        own = f"{matched_path}/batch={batch_id}"
+        per_invoice.withColumn("month", month).write.mode("overwrite").partitionBy("month").parquet(own)
+        written = spark.read.schema(per_invoice.withColumn("month", month).schema).parquet(own)
+        months = [row.month for row in written.select("month").distinct().collect()]
+        days = written.select(F.col("day").alias("touched")).distinct()
         daily = (
-            spark.read.parquet(matched_path)
-            .join(days, "day", "left_semi")
+            spark.read.schema(written.schema).parquet(matched_path)
+            .where(F.col("month").isin(months))
+            .join(days, F.col("day").eqNullSafe(F.col("touched")), "left_semi")
             .groupBy("billing_country", "day")
             .agg(
                 F.count_distinct("invoice_id").alias("invoices"),
@@ -175,13 +136,13 @@ def country_daily_revenue(invoices: DataFrame, lines: DataFrame, out: str, check
                 F.sum("revenue").cast(C.MONEY).alias("revenue"),
             )
         )
-        daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
-            daily_path
-        )
+        write_state(daily, f"{out}/daily", batch_id)
 
     _run(matched.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write))
 
 
-def read_state(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    """The current rows of a state table written by these jobs."""
-    return spark.read.parquet(table).select(*columns)
+def read_state(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The latest row of each key in a state table written by these jobs."""
+    rows = spark.read.parquet(table)
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+    return latest.select(*keys, "latest.*")

@@ -66,7 +66,7 @@ def test_customer_state_survives_restart(spark, arrivals, scratch):
     for upto in (1, 2, 2):
         S.customer_last_purchase(_stream(spark, arrivals, "invoice", upto), state, ckpt)
     columns = ["customer_id", "invoices", "total_spent", "first_purchase", "last_purchase"]
-    _expect("stream_customer_last_purchase", S.read_state(spark, state, columns), columns)
+    _expect("stream_customer_last_purchase", S.read_state(spark, state, columns[:1], columns[1:]), columns)
 
 
 def test_genre_units_survive_restart(spark, arrivals, scratch):
@@ -76,7 +76,7 @@ def test_genre_units_survive_restart(spark, arrivals, scratch):
     for upto in (1, 2, 2):
         S.genre_units(_stream(spark, arrivals, "invoice_line", upto), track, genre, state, ckpt)
     columns = ["genre_id", "genre", "units", "revenue"]
-    _expect("stream_genre_units", S.read_state(spark, state, columns), columns)
+    _expect("stream_genre_units", S.read_state(spark, state, columns[:2], columns[2:]), columns)
 
 
 def test_daily_revenue_survives_restart(spark, arrivals, scratch):
@@ -86,7 +86,7 @@ def test_daily_revenue_survives_restart(spark, arrivals, scratch):
             _stream(spark, arrivals, "invoice", upto), _stream(spark, arrivals, "invoice_line", upto), out, ckpt
         )
     columns = ["billing_country", "day", "invoices", "lines", "revenue"]
-    _expect("stream_country_daily_revenue", S.read_state(spark, f"{out}/daily", columns), columns)
+    _expect("stream_country_daily_revenue", S.read_state(spark, f"{out}/daily", columns[:2], columns[2:]), columns)
 
 
 def test_line_ingest_survives_restart(spark, arrivals, scratch):
@@ -96,3 +96,17 @@ def test_line_ingest_survives_restart(spark, arrivals, scratch):
     written = spark.read.parquet(table)
     cols, want = duckdb_rows(data_dir("sf0.01"), SQL["stream_invoice_line_ingest"])
     assert_same(cols, written.select(*cols).collect(), cols, want)
+
+
+def test_a_batch_that_stopped_half_way_is_replayed_without_loss(spark, scratch):
+    # Made-up states: the second batch first leaves only one of its two keys behind.
+    state, columns = f"{scratch}/state", "customer_id long, invoices long"
+    S.write_state(spark.createDataFrame([(1, 1), (2, 1), (3, 1)], columns), state, 0)
+    S.write_state(spark.createDataFrame([(1, 5)], columns), state, 1)
+
+    def read():
+        return sorted(map(tuple, S.read_state(spark, state, ["customer_id"], ["invoices"]).collect()))
+
+    assert read() == [(1, 5), (2, 1), (3, 1)]
+    S.write_state(spark.createDataFrame([(1, 5), (2, 4)], columns), state, 1)
+    assert read() == [(1, 5), (2, 4), (3, 1)]
