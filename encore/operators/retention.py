@@ -119,6 +119,38 @@ def customer_risk_segments(t: StoreTables, months: int = 3, high_max: int = 2, m
     )
 
 
+def _tenure_category(per_customer: DataFrame) -> Column:
+    """Whether a customer's ``months`` are above the mean of all."""
+    mean_months = per_customer.agg(F.avg("months")).scalar()
+    return F.when(F.col("months") > mean_months, F.lit("Long-term Customer")).otherwise(F.lit("Short-term Customer"))
+
+
+def tenure_purchasing_habits(t: StoreTables) -> DataFrame:
+    """How often, how much per order and for how much long- and short-tenured buyers buy.
+
+    Each invoice counts once, with or without lines; averages are unrounded.
+    """
+    units = t.lines.groupBy("invoice_id").agg(F.sum("quantity").alias("units"))
+    per_customer = t.invoice.join(units, "invoice_id", "left").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("total").alias("spending"),
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        C.whole_months(F.min("invoice_date"), F.max("invoice_date")).alias("months"),
+    )
+    totals = per_customer.groupBy(_tenure_category(per_customer).alias("category")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("spending").cast(C.MONEY).alias("total_spending"),
+        F.sum("orders").alias("orders"),
+        F.sum("units").alias("units"),
+    )
+    return totals.select(
+        "category", "customers", "total_spending",
+        (F.col("orders") / F.col("customers")).alias("avg_orders"),
+        (F.col("total_spending").cast("double") / F.col("customers")).alias("avg_spent"),
+        (F.col("units") / F.col("orders")).alias("avg_basket_size"),
+    )
+
+
 def tenure_cohorts(t: StoreTables) -> DataFrame:
     """Long- against short-tenured buyers, the store's way.
 
@@ -136,12 +168,8 @@ def tenure_cohorts(t: StoreTables) -> DataFrame:
         F.sum("units").alias("units"),
         C.whole_months(F.min("invoice_date"), F.max("invoice_date")).alias("months"),
     )
-    mean_months = per_customer.agg(F.avg("months")).scalar()
-    category = (
-        F.when(F.col("months") > mean_months, F.lit("Long-term Customer")).otherwise(F.lit("Short-term Customer"))
-    )
     return (
-        per_customer.groupBy(category.alias("category"))
+        per_customer.groupBy(_tenure_category(per_customer).alias("category"))
         .agg(
             F.sum("spending").cast(C.MONEY).alias("total_spending"),
             F.sum("units").cast("bigint").alias("basket_size"),

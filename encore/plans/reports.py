@@ -112,6 +112,10 @@ def country_customer_spend(spark: SparkSession, path: str) -> DataFrame:
     return customers.country_customer_spend(_clean(spark, path))
 
 
+def country_spend_per_buyer(spark: SparkSession, path: str) -> DataFrame:
+    return customers.country_spend_per_buyer(_clean(spark, path))
+
+
 def vip_customers(spark: SparkSession, path: str, quantile: float = 0.9) -> DataFrame:
     return customers.vip_customers(_clean(spark, path), quantile)
 
@@ -143,6 +147,10 @@ def tenure_cohorts(spark: SparkSession, path: str) -> DataFrame:
     return retention.tenure_cohorts(_clean(spark, path))
 
 
+def tenure_purchasing_habits(spark: SparkSession, path: str) -> DataFrame:
+    return retention.tenure_purchasing_habits(_clean(spark, path))
+
+
 def customer_lifetime_value(spark: SparkSession, path: str, as_of: dt.date | None = None) -> DataFrame:
     return retention.customer_lifetime_value(_clean(spark, path), as_of)
 
