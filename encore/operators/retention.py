@@ -66,6 +66,32 @@ def customer_activity(t: StoreTables, months: int = 3) -> DataFrame:
     )
 
 
+def churned_customer_profile(t: StoreTables, months: int = 3) -> DataFrame:
+    """Orders, spending, basket size, genres and tenure of churned against active buyers.
+
+    Means are per buyer and unrounded; the basket size is units per invoice,
+    those without lines included. Customers who never bought are left out.
+    """
+    catalogue = t.track.select("track_id", "genre_id").join(t.genre, "genre_id", "left_semi")
+    per_genre = (
+        t.lines.join(t.invoice.select("invoice_id", "customer_id"), "invoice_id")
+        .join(catalogue, "track_id", "left")
+        .groupBy("customer_id", "genre_id")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    baskets = per_genre.groupBy("customer_id").agg(F.sum("units").alias("units"), F.count("genre_id").alias("genres"))
+    buyers = customer_activity(t, months).where(F.col("orders") > 0).join(baskets, "customer_id", "left")
+    status = F.when(F.col("active"), F.lit("active")).otherwise(F.lit("churned"))
+    return buyers.groupBy(status.alias("status")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("orders").alias("avg_orders"),
+        (F.sum("spend").cast("double") / F.count(F.lit(1))).alias("avg_spent"),
+        (F.coalesce(F.sum("units"), F.lit(0)) / F.sum("orders")).alias("avg_basket_size"),
+        F.avg(F.coalesce("genres", F.lit(0))).alias("avg_genres"),
+        F.avg(F.date_diff("last_purchase", "first_purchase")).alias("avg_tenure_days"),
+    )
+
+
 def regional_churn(t: StoreTables, months: int = 3) -> DataFrame:
     """Per home country: customers, active and churned counts, orders, revenue and mean order."""
     per_country = (

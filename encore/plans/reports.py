@@ -135,6 +135,10 @@ def churn_rate(spark: SparkSession, path: str, months: int = 3) -> DataFrame:
     return retention.churn_rate(_clean(spark, path), months)
 
 
+def churned_customer_profile(spark: SparkSession, path: str, months: int = 3) -> DataFrame:
+    return retention.churned_customer_profile(_clean(spark, path), months)
+
+
 def regional_churn(spark: SparkSession, path: str, months: int = 3) -> DataFrame:
     return retention.regional_churn(_clean(spark, path), months)
 
