@@ -33,7 +33,9 @@ END = "\r\n\r\n"
 #: Copies of shorter payloads are stored again; a revisit record would save nothing.
 LEAST_REVISIT_BYTES = 100
 
-_SPLIT = (END + MAGIC).encode()
+#: A line of its own, so that no header holds it. Spark's reader misses a separator at the end of its
+#: buffer if the separator's first bytes can repeat, as those of two line ends do.
+_SPLIT = ("\n" + MAGIC).encode()
 _LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]{1,18})[ \t]*\r?$", re.I | re.M)
 _FIELD = re.compile(r"^([^:\r\n]+):[ \t]*(.*?)[ \t]*$", re.M)
 
@@ -85,41 +87,42 @@ def write_archives(
     marked.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").text(folder)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str], list[int], list[bytes]]]:
-    """Batches with each piece's file, the offset of its candidate and its bytes after the magic."""
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list[int], list[int], list[bytes]]]:
+    """Each piece's file, the offsets of its candidate and of its end, and its bytes after the magic, by batch."""
     at: dict[str, int] = {}
     for batch in batches:
-        paths, offsets, bodies = batch.column("path").to_pylist(), [], []
+        paths, offsets, ends, bodies = batch.column("path").to_pylist(), [], [], []
         for path, start, piece in zip(paths, batch.column("start").to_pylist(), batch.column("value").to_pylist(), strict=True):
             if start:
                 raise ValueError(f"{path} was split; archives have to be compressed with gzip")
             if path not in at:
                 at = {path: 0}
                 offsets.append(0)
-                at[path] = len(piece) + len(END)
+                ends.append(len(piece))
                 piece = piece[len(MAGIC) :] if piece.startswith(MAGIC.encode()) else b""
             else:
                 offsets.append(at[path])
-                at[path] += len(MAGIC) + len(piece) + len(END)
+                ends.append(at[path] + len(MAGIC) + len(piece))
+            at[path] = ends[-1] + len(_SPLIT) - len(MAGIC)
             bodies.append(piece)
-        yield batch, paths, offsets, bodies
+        yield paths, offsets, ends, bodies
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, paths, offsets, bodies in _pieces(batches):
+    for paths, offsets, ends, bodies in _pieces(batches):
         following = []
         for offset, body in zip(offsets, bodies, strict=True):
             head = body.find(END.encode())
             length = _LENGTH.search(body[:head]) if head >= 0 else None
             following.append(offset + len(MAGIC) + head + 2 * len(END) + int(length[1]) if length else None)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(offsets, pa.int64()), pa.array(following, pa.int64())],
-            ["path", "at", "next"],
+            [pa.array(paths, pa.string()), *(pa.array(c, pa.int64()) for c in (offsets, following, ends))],
+            ["path", "at", "next", "end"],
         )
 
 
 def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, paths, offsets, bodies in _pieces(batches):
+    for paths, offsets, _, bodies in _pieces(batches):
         yield pa.RecordBatch.from_arrays(
             [pa.array(paths, pa.string()), pa.array(offsets, pa.int64()), pa.array(bodies, pa.binary())],
             ["path", "at", "body"],
@@ -161,7 +164,8 @@ def reached_runs(runs: DataFrame) -> DataFrame:
 def pieces_of_records(candidates: DataFrame) -> DataFrame:
     """Pieces (path, at) that don't make up one whole record, with the record they belong to.
 
-    ``record`` is null for pieces that no record reaches over, which are dropped.
+    Fails if the chain from a file's start doesn't lead to the file's end; only the
+    line ends after the last payload may be missing.
     """
     in_file = Window.partitionBy("path").orderBy("at")
     ordered = candidates.withColumn("after", F.lead("at").over(in_file)).withColumn("came", F.lag("next").over(in_file))
@@ -170,31 +174,33 @@ def pieces_of_records(candidates: DataFrame) -> DataFrame:
     numbered = finished(
         ordered.join(targets, ["path", "at"], "left")
         .withColumn("start", F.last(F.when(begins, F.col("at")), ignorenulls=True).over(in_file))
-        .select("path", "at", "next", "start")
+        .select("path", "at", "next", "end", "start")
     )
     runs = numbered.groupBy("path", "start").agg(F.max_by("next", "at").alias("next"))
     reached = reached_runs(finished(runs)).withColumn("reached", F.lit(True))
     owner = F.last(F.when(F.col("reached"), F.struct("at", "next")), ignorenulls=True).over(in_file)
     owned = numbered.join(reached, ["path", "start"], "left").withColumn("owner", owner)
-    whole = F.lead("at").over(in_file)
+    at_end = F.coalesce(F.col("owner.next").between(F.col("end"), F.col("end") + len(END)), F.lit(False))
+    lost = F.col("after").isNull() & ~at_end
+    error = F.concat("path", F.lit(" can't be read past its record at byte "), F.col("owner.at").cast("string"))
     return (
-        owned.withColumn("after", whole)
-        .where(F.col("reached").isNull() | (F.col("after") < F.col("next")))
-        .select("path", "at", F.when(F.col("at") < F.col("owner.next"), F.col("owner.at")).alias("record"))
+        owned.withColumn("after", F.lead("at").over(in_file))
+        .where(F.col("reached").isNull() | (F.col("after") < F.col("next")) | lost)
+        .select("path", "at", F.when(lost, F.raise_error(error)).otherwise(F.col("owner.at")).alias("record"))
     )
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the gzip archives in ``folder``: path, at, fields (by lower-case name), payload.
 
-    Reading a file ends at a record whose length is missing or reaches past the
-    end. An empty folder gives no rows.
+    Fails on a file with a record whose length is missing, wrong or reaches past
+    the end. An empty folder gives no rows.
     """
     pieces = spark.read.option("lineSep", _SPLIT.decode()).text(folder).select(
         F.col("value").cast("binary").alias("value"), F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("start"),
     )
-    candidates = pieces.mapInArrow(_candidates, "path string, at long, next long")
+    candidates = pieces.mapInArrow(_candidates, "path string, at long, next long, end long")
     # Written out, so that the next plan knows how few pieces need to be put together.
     split = run_folder(spark, "archive-pieces")
     pieces_of_records(candidates).write.parquet(split)
