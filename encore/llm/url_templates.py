@@ -1,8 +1,9 @@
 """URL filter: hand-written rules first, then what they teach about URL templates.
 
-Paths of a host form a tree of segments. A segment that stands out at its place
-stays as it is; the rest, such as numbers and slugs, become one wildcard. That
-turns millions of URLs into a few templates per host. Pages that a rule allows or
+Paths of a host form a tree of segments. A segment that stands out at its place or
+that a rule's path names stays as it is; the rest, such as numbers and slugs, become
+one wildcard. That turns millions of URLs into a few templates per host, and what a
+rule says of one section isn't taken to hold for the sections beside it. Pages that a rule allows or
 blocks are the labels of their templates. Branches of one host that differ in
 their segments but not, statistically, in their labels are merged, and a template
 is blocked if the smoothed share of blocked pages in its branch is high.
@@ -10,6 +11,7 @@ is blocked if the smoothed share of blocked pages in its branch is high.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -41,9 +43,11 @@ class Rule:
     def __str__(self) -> str:
         return self.host + self.path
 
+    def fits_host(self) -> Column:
+        return (F.col("host") == self.host) | F.endswith("host", F.lit(f".{self.host}"))
+
     def fits(self) -> Column:
-        host = (F.col("host") == self.host) | F.endswith("host", F.lit(f".{self.host}"))
-        return host & F.startswith("path", F.lit(self.path))
+        return self.fits_host() & F.startswith("path", F.lit(self.path))
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -62,9 +66,34 @@ def _first_fit(rules: Sequence[Rule], value: str) -> Column:
     return found
 
 
-def with_templates(urls: DataFrame) -> DataFrame:
+def _names(rules: Sequence[Rule], segments: str) -> Column:
+    """For each of a path's ``segments``, what stands for it where it doesn't stand out.
+
+    That is the segment itself if a rule's path leads through it, ``tag-*`` if a
+    rule's path ends within it, after ``tag-``, and else ``*``.
+    """
+    paths = sorted(((re.sub("/+", "/", r.path), r.fits_host()) for r in rules), key=lambda p: len(p[0]))
+
+    def name(segment: Column, i: Column) -> Column:
+        before = F.concat(F.lit("/"), F.array_join(F.transform(F.slice(segments, 1, i), lambda s: F.concat(s, F.lit("/"))), ""))
+        found = F.lit("*")
+        for path, fits_host in paths:
+            start, end = path[: path.rfind("/") + 1], path[path.rfind("/") + 1 :]
+            if end:
+                found = F.when(fits_host & (before == start) & F.startswith(segment, F.lit(end)), f"{end}*").otherwise(found)
+        for path, fits_host in paths:
+            if path.count("/") > 1:
+                through = F.startswith(F.lit(path), F.concat(before, segment, F.lit("/")))
+                found = F.when(fits_host & through, segment).otherwise(found)
+        return found
+
+    return F.transform(segments, name)
+
+
+def with_templates(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``urls`` (host, path, pages, ...) with ``template``: the path with its variable segments as ``*``."""
     known = urls.withColumn("_rest", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn("template", F.lit(""))
+    known = known.withColumn("_names", _names(rules, "_rest"))
     for _ in range(DEPTH):
         # Each level reads the last one three times, so it is written out in between.
         known = finished(known.withColumn("_segment", F.get("_rest", F.lit(0))))
@@ -73,14 +102,14 @@ def with_templates(urls: DataFrame) -> DataFrame:
         stands_out = (F.col("n") >= LEAST_PAGES) & (F.col("n") >= LEAST_SHARE * F.col("all"))
         fixed = counts.join(siblings, ["host", "template"]).where(stands_out)
         fixed = fixed.select("host", "template", "_segment", F.lit("/").alias("_fixed"))
-        longer = F.concat("template", F.lit("/"), F.when(F.col("_fixed").isNull(), "*").otherwise(F.col("_segment")))
+        longer = F.concat("template", F.lit("/"), F.when(F.col("_fixed").isNull(), F.get("_names", F.lit(0))).otherwise(F.col("_segment")))
         known = (
             known.join(fixed, ["host", "template", "_segment"], "left")
             .withColumn("template", F.when(F.col("_segment").isNull(), F.col("template")).otherwise(longer))
-            .withColumn("_rest", F.expr("slice(_rest, 2, greatest(size(_rest) - 1, 0))"))
+            .withColumns({c: F.expr(f"slice({c}, 2, greatest(size({c}) - 1, 0))") for c in ("_rest", "_names")})
             .drop("_fixed", "_segment")
         )
-    return known.withColumn("template", F.concat("template", F.when(F.size("_rest") > 0, "/**").otherwise(""))).drop("_rest")
+    return known.withColumn("template", F.concat("template", F.when(F.size("_rest") > 0, "/**").otherwise(""))).drop("_rest", "_names")
 
 
 def blocked_templates(labelled: DataFrame) -> DataFrame:
@@ -116,7 +145,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url") -
     split = pages.select(*[F.col(c).alias(n) for c, n in own.items()], host.alias("host"), path.alias("path"))
     ruled = split.withColumns({"rule": _first_fit(rules, "rule"), "_ruled": _first_fit(rules, "verdict")})
     urls = ruled.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"), F.first("_ruled").alias("verdict"))
-    urls = finished(with_templates(urls))
+    urls = finished(with_templates(urls, rules))
     labelled = urls.where("verdict is not null").withColumn("blocked", F.col("verdict") == "block")
     learned = urls.select("host", "path", "template").join(
         blocked_templates(labelled).withColumn("_blocked", F.lit("block")), ["host", "template"], "left"

@@ -91,3 +91,13 @@ def test_templates_learn_from_rules(spark):
     counts = {(r["template"], r["verdict"]): r["count"] for r in got.groupBy("template", "verdict").count().collect()}
     assert counts == {("/x/*", "block"): 45, ("/y/*", "allow"): 40}
     assert got.where(F.col("rule").isNull() & (F.col("verdict") == "block")).count() == 5
+
+
+def test_sections_beside_a_blocked_one_are_allowed(spark):
+    # Sections of equal size, none of which stands out among the 30 of its host; c.org has few pages at all.
+    rows = [(f"http://b.org/s{k}/{i}",) for k in range(30) for i in range(4)] + [(f"http://c.org/s{k}/1",) for k in (1, 1, 2, 3)]
+    rows += [(f"http://b.org/tag-{i % 2}/{i}",) for i in range(6)] + [("http://b.org//tag-c/7",)]
+    rules = [Rule("block", "org", "/s1/"), Rule("block", "org", "/s2/"), Rule("block", "b.org", "/tag-")]
+    got = filter_urls(spark.createDataFrame(rows, "url string"), rules).where("verdict = 'block'")
+    counts = {(r["host"], r["template"]): r["count"] for r in got.groupBy("host", "template").count().collect()}
+    assert counts == {("b.org", "/s1/*"): 4, ("b.org", "/s2/*"): 4, ("b.org", "/tag-*/*"): 7, ("c.org", "/s1/*"): 2, ("c.org", "/s2/*"): 1}
