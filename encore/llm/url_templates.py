@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from encore.llm.steps import finished
 
-#: Segments of a path that templates tell apart; what follows them is one wildcard.
-DEPTH = 3
 #: A segment stays in the template from this share of its siblings' pages on, and from this many pages on.
 LEAST_SHARE, LEAST_PAGES = 0.05, 3
 #: Branches are merged if their shares of blocked pages differ by fewer standard errors.
@@ -94,11 +92,13 @@ def with_templates(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``urls`` (host, path, pages, ...) with ``template``: the path with its variable segments as ``*``."""
     known = urls.withColumn("_rest", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn("template", F.lit(""))
     known = known.withColumn("_names", _names(rules, "_rest"))
-    for _ in range(DEPTH):
+    while True:
         # Each level reads the last one three times, so it is written out in between.
         known = finished(known.withColumn("_segment", F.get("_rest", F.lit(0))))
         counts = known.where("_segment is not null").groupBy("host", "template", "_segment").agg(F.sum("pages").alias("n"))
         siblings = counts.groupBy("host", "template").agg(F.sum("n").alias("all"))
+        if siblings.where(F.col("all") >= LEAST_PAGES).isEmpty():
+            break  # No segment from here on has the pages to stand out.
         stands_out = (F.col("n") >= LEAST_PAGES) & (F.col("n") >= LEAST_SHARE * F.col("all"))
         fixed = counts.join(siblings, ["host", "template"]).where(stands_out)
         fixed = fixed.select("host", "template", "_segment", F.lit("/").alias("_fixed"))
@@ -109,7 +109,8 @@ def with_templates(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             .withColumns({c: F.expr(f"slice({c}, 2, greatest(size({c}) - 1, 0))") for c in ("_rest", "_names")})
             .drop("_fixed", "_segment")
         )
-    return known.withColumn("template", F.concat("template", F.when(F.size("_rest") > 0, "/**").otherwise(""))).drop("_rest", "_names")
+    rest = F.array_join(F.transform("_names", lambda s: F.concat(F.lit("/"), s)), "")
+    return known.withColumn("template", F.concat("template", rest)).drop("_rest", "_names", "_segment")
 
 
 def blocked_templates(labelled: DataFrame) -> DataFrame:

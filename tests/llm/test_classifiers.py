@@ -101,3 +101,10 @@ def test_sections_beside_a_blocked_one_are_allowed(spark):
     got = filter_urls(spark.createDataFrame(rows, "url string"), rules).where("verdict = 'block'")
     counts = {(r["host"], r["template"]): r["count"] for r in got.groupBy("host", "template").count().collect()}
     assert counts == {("b.org", "/s1/*"): 4, ("b.org", "/s2/*"): 4, ("b.org", "/tag-*/*"): 7, ("c.org", "/s1/*"): 2, ("c.org", "/s2/*"): 1}
+
+
+def test_templates_reach_to_the_end_of_paths(spark):
+    rows = [(f"http://b.org/a/b/c/{end}/{i}",) for end in ("d", "e") for i in range(20)] + [("http://c.org/a/b/c/d/e/f",)]
+    got = filter_urls(spark.createDataFrame(rows, "url string"), [Rule("block", "org", "/a/b/c/d/")])
+    counts = {(r["template"], r["verdict"]): r["count"] for r in got.groupBy("template", "verdict").count().collect()}
+    assert counts == {("/a/b/c/d/*", "block"): 20, ("/a/b/c/e/*", "allow"): 20, ("/a/b/c/d/*/*", "block"): 1}
