@@ -175,19 +175,43 @@ def _predict(network: ByteNetwork):
     return emit
 
 
+def _share(counts: list[int], most: int) -> float:
+    """How many of ``most`` places each language gets if those with fewer texts leave theirs to the others."""
+    for i, n in enumerate(sorted(counts)):
+        if n * (len(counts) - i) > most:
+            return most / (len(counts) - i)
+        most -= n
+    return max(counts)
+
+
+def _evenly(languages: list[str], most: int) -> np.ndarray:
+    """Places of the first rows of each language, ``most`` in all."""
+    _, language, count = np.unique(languages, return_inverse=True, return_counts=True)
+    rank = np.empty(len(language), np.int64)
+    rank[np.argsort(language, kind="stable")] = np.arange(len(language)) - np.repeat(np.cumsum(count) - count, count)
+    return np.sort(np.argsort(rank, kind="stable")[:most])
+
+
 def train_on(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", most: int = TRAINING_WINDOWS) -> ByteNetwork | None:
     """A network for the languages in ``labelled``, or None without any labelled text.
 
     It is trained on up to two windows from each text, at most ``most`` in all,
-    chosen by a hash of the text.
+    shared evenly among the languages and chosen by a hash of the text.
     """
     texts = labelled.where(F.col(lang_col).isNotNull() & (F.octet_length(text_col) > 0)).select(
         F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text")
     )
-    windows = texts.mapInArrow(_sampled(2), "lang string, key long, window binary")
-    rows = windows.dropDuplicates(["window"]).orderBy("key", "window", "lang").limit(most).toArrow()
-    if not len(rows):
+    counts = {r.lang: r.n for r in texts.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).collect()}
+    if not counts:
         return None
+    # Twice the share and some more, as counts are estimates and windows may repeat; each text gives one at least.
+    wanted = 2 * _share(list(counts.values()), most) + 20
+    last = [(lang, int(wanted / n * 2**64) - 2**63 if wanted < n else 2**63 - 1) for lang, n in counts.items()]
+    lasts = F.broadcast(labelled.sparkSession.createDataFrame(last, "lang string, last long"))
+    texts = texts.join(lasts, "lang").where(F.col("key") <= F.col("last")).select("lang", "key", "text")
+    windows = texts.mapInArrow(_sampled(2), "lang string, key long, window binary")
+    rows = windows.dropDuplicates(["window"]).toArrow().sort_by([(c, "ascending") for c in ("key", "window", "lang")])
+    rows = rows.take(_evenly(rows["lang"].to_pylist(), most))
     return train(np.frombuffer(b"".join(rows["window"].to_pylist()), np.uint8).reshape(-1, WINDOW), rows["lang"].to_pylist())
 
 

@@ -27,6 +27,12 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_language(docs, train_on(docs.limit(0))).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(f"text {i} " * 9, "xa") for i in range(3000)] + [(f"wort {i} " * 9, "xb") for i in range(2)] + [("mot", "xc")]
+    network = train_on(spark.createDataFrame(rows, "text string, lang string"), most=20)
+    assert network.languages == ["xa", "xb", "xc"]
+
+
 def test_resampling_prefers_target_like_texts(spark):
     rng = random.Random(6)
     text = lambda bad: " ".join("".join(rng.choices("xyz!" if bad else "aeiou", k=4)) for _ in range(60))
