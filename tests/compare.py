@@ -1,9 +1,10 @@
-"""Compare a Spark result with an expected result, ignoring row order."""
+"""Find the test tables, and compare a Spark result with an expected result, ignoring row order."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import duckdb
@@ -12,6 +13,15 @@ from encore.sources.schemas import STORE_TABLES
 from encore.sources.store import table_path
 
 
+def data_dir(name: str) -> str:
+    """A folder of test tables under ``TEST_DATA_DIR``.
+
+    It holds ``sf0.001``, ``sf0.01`` and ``sf0.1``, and ``odd``, a small copy with
+    nulls, repeated rows and repeated keys.
+    """
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def _norm(v):
     if v is None:
         return None

@@ -1,24 +1,13 @@
-"""Shared fixtures: one local Spark session and the test table folders.
-
-``TEST_DATA_DIR`` names the folder that holds the ``sf0.001``, ``sf0.01``
-and ``sf0.1`` table folders (and the small ``odd`` copy with nulls,
-repeated rows and repeated keys).
-"""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

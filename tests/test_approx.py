@@ -7,8 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from compare import duckdb_rows
-from conftest import data_dir
+from compare import data_dir, duckdb_rows
 from encore.plans import reports
 
 FOLDERS = ["sf0.01", "odd"]

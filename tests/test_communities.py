@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import duckdb_rows
-from conftest import data_dir
+from compare import data_dir, duckdb_rows
 from encore.plans import reports
 from test_graph import _union_find
 

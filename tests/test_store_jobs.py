@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import data_dir
 
+from compare import data_dir
 from encore.operators.scorecards import revenue_location_rollup
 from encore.plans import jobs, streams
 from encore.sources.store import read_table

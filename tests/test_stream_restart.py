@@ -13,8 +13,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same, duckdb_rows
-from conftest import data_dir
+from compare import assert_same, data_dir, duckdb_rows
 from encore.operators.sql import oracle_queries
 from encore.sources.store import read_table
 from encore.streaming import store_streams as S
