@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.centroids import cluster_vectors
 from encore.llm.decontamination import find_leaks, split_items
 from encore.llm.language import identify_language, train_on
 from encore.llm.mixing import plan_mix
 from encore.llm.near_duplicates import near_duplicate_classes
+from encore.llm.neighbour_graph import nearest_neighbours
 from encore.llm.quality_rules import judge_quality
+from encore.llm.ranked_search import best_documents
 from encore.llm.repeated_spans import remove_repeated_spans
 from encore.llm.resampling import good_labels, importance_resample
 from encore.llm.token_counts import UnigramModel, with_token_counts
@@ -101,3 +104,20 @@ def learned_quality_rules(spark: SparkSession, base: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by"
     )
+
+
+def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one, by inner product."""
+    found = nearest_neighbours(corpus_table(spark, base, "embeddings"), F.col("id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Each vector's cluster after ten rounds of k-means with eight centroids."""
+    return cluster_vectors(corpus_table(spark, base, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the rarity and frequency of its words."""
+    found = best_documents(corpus_table(spark, base, "documents"), corpus_table(spark, base, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
