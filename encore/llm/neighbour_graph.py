@@ -4,7 +4,7 @@ Every distinct vector is a node. Nodes start with the best neighbours of two sma
 random groups. Round by round, a node's neighbours, and the nodes that have it as a
 neighbour, are introduced to each other and keep whoever is nearer than those they
 know, until few lists change. A query then walks the graph: it looks at the
-neighbours of the nearest nodes it has found, again and again, until none of
+neighbours of the nearest nodes it has found, again and again, until hardly any of
 them leads nearer.
 
 Nodes are dealt over blocks by hash. A block gets each vector it needs once, however
@@ -29,10 +29,10 @@ NEIGHBOURS = 32
 GROUP_NODES = 256
 #: Lists that one block works on.
 BLOCK_LISTS = 4096
-#: The graph is done once a smaller share of its links is new, or after so many rounds.
-FEW_NEW, MOST_ROUNDS = 0.01, 15
+#: The graph, or a search, is done once a smaller share of its links is new, or after so many rounds.
+FEW_NEW, MOST_ROUNDS = 0.03, 15
 #: Nearest nodes that a query keeps while it walks, and queries that one block serves.
-KEPT, BLOCK_QUERIES = 64, 256
+KEPT, BLOCK_QUERIES = 128, 256
 
 _LINK = "node long, neighbour long, score float"
 
@@ -89,10 +89,10 @@ def _first_links(nodes: DataFrame, groups: int, k: int) -> DataFrame:
     return _best_links(grouped(2).unionByName(grouped(3)).withColumn("new", F.lit(True)), k)
 
 
-def _both_ways(links: DataFrame, k: int, seed: int) -> DataFrame:
+def _both_ways(links: DataFrame, k: int) -> DataFrame:
     """Each node's links, and up to k of those that lead to it, new ones first and otherwise at random."""
     back = links.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"), "new")
-    order = [F.desc("new"), F.xxhash64("node", "neighbour", F.lit(seed))]
+    order = [F.desc("new"), F.xxhash64("node", "neighbour")]
     back = top_per_group(back, ["node"], order, k, name="place", method="row_number").drop("place")
     return links.select("node", "neighbour", "new").unionByName(back).groupBy("node", "neighbour").agg(F.max("new").alias("new"))
 
@@ -144,8 +144,8 @@ def build_graph(nodes: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """(node, neighbour, score, new): for each node of (node, vector) about its k nearest others."""
     count = nodes.count()
     links = finished(_first_links(nodes, -(-count // GROUP_NODES) or 1, k))
-    for number in range(MOST_ROUNDS):
-        lists = _both_ways(links, k, number).groupBy("node").agg(F.collect_list(F.struct("neighbour", "new")).alias("members"))
+    for _ in range(MOST_ROUNDS):
+        lists = _both_ways(links, k).groupBy("node").agg(F.collect_list(F.struct("neighbour", "new")).alias("members"))
         farthest = F.when(F.count(F.lit(1)) < k, float("-inf")).otherwise(F.min("score")).cast("float")
         known = nodes.join(links.groupBy("node").agg(farthest.alias("farthest")), "node")
         proposed = _with_vectors(lists, known, -(-count // BLOCK_LISTS) or 1, _introduced(k))
@@ -179,16 +179,18 @@ def _scored(kept: int):
 def search_graph(nodes: DataFrame, links: DataFrame, queries: DataFrame, kept: int = KEPT) -> DataFrame:
     """(node, neighbour, score): about the ``kept`` nearest nodes of each node in ``queries``, itself included."""
     count = queries.count()
-    ways = _both_ways(links, NEIGHBOURS, MOST_ROUNDS).groupBy(F.col("node").alias("via"))
+    ways = _both_ways(links, NEIGHBOURS).groupBy(F.col("node").alias("via"))
     ways = finished(ways.agg(F.collect_list(F.struct("neighbour")).alias("members")))
     near = finished(links.join(queries, "node", "left_semi").select("node", "neighbour", "score", F.lit(True).alias("new")))
-    while near.where("new").limit(1).count():
+    for _ in range(MOST_ROUNDS):
         ahead = near.where("new").select("node", F.col("neighbour").alias("via")).join(ways, "via").groupBy("node")
         own = F.array(F.struct(F.col("node").alias("neighbour")))
         lists = ahead.agg(F.flatten(F.collect_list("members")).alias("members")).select("node", F.concat("members", own).alias("members"))
         scored = _with_vectors(lists, nodes, -(-count // BLOCK_QUERIES) or 1, _scored(kept))
         scored = scored.withColumn("new", F.col("node") != F.col("neighbour"))
         near = finished(_best_links(near.withColumn("new", F.lit(False)).unionByName(scored), kept))
+        if near.where("new").count() <= FEW_NEW * kept * count:
+            break
     return near.select("node", "neighbour", "score")
 
 
