@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import (
-    affinity, approx, catalogue, customers, graph, quality, retention, sales, scorecards, staff, trends,
+    affinity, approx, campaigns, catalogue, customers, forecast, graph, quality, retention, risk, sales, scorecards,
+    staff, trends,
 )
 from encore.sources.store import StoreTables
 
@@ -332,3 +333,30 @@ def genre_price_points(spark: SparkSession, path: str) -> DataFrame:
 
 def track_duration_profile(spark: SparkSession, path: str) -> DataFrame:
     return catalogue.track_duration_profile(_clean(spark, path))
+
+
+def genre_price_elasticity(spark: SparkSession, path: str) -> DataFrame:
+    return catalogue.genre_price_elasticity(_clean(spark, path))
+
+
+def vip_campaign_list(spark: SparkSession, path: str, quantile: float = 0.9) -> DataFrame:
+    return campaigns.vip_campaign_list(_clean(spark, path), quantile)
+
+
+def country_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.country_revenue_forecast(_clean(spark, path).invoice)
+
+
+# What goes with churn
+
+
+def customer_spend_decline(spark: SparkSession, path: str) -> DataFrame:
+    return risk.customer_spend_decline(_clean(spark, path))
+
+
+def customer_survival_curve(spark: SparkSession, path: str, months: int = 3) -> DataFrame:
+    return risk.customer_survival_curve(_clean(spark, path), months)
+
+
+def churn_risk_drivers(spark: SparkSession, path: str, months: int = 3) -> DataFrame:
+    return risk.churn_risk_drivers(_clean(spark, path), months)
