@@ -1,3 +1,4 @@
+-- churn_risk_drivers: expected result as DuckDB SQL over the raw store tables.
 WITH cutoff AS (SELECT MAX(invoice_date) - INTERVAL 3 MONTH AS cutoff FROM invoice),
 line AS (SELECT DISTINCT invoice_line_id, invoice_id, track_id, quantity FROM invoice_line),
 buyer AS (

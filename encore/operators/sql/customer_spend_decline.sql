@@ -1,3 +1,4 @@
+-- customer_spend_decline: expected result as DuckDB SQL over the raw store tables.
 WITH latest AS (SELECT MAX(invoice_date) AS latest FROM invoice),
 spend AS (
   SELECT customer_id,

@@ -1,3 +1,4 @@
+-- customer_survival_curve: expected result as DuckDB SQL over the raw store tables.
 WITH cutoff AS (SELECT MAX(invoice_date) - INTERVAL 3 MONTH AS cutoff FROM invoice),
 buyer AS (
   SELECT LOWER(c.country) AS country, c.customer_id,

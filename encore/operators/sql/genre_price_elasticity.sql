@@ -1,3 +1,4 @@
+-- genre_price_elasticity: expected result as DuckDB SQL over the raw store tables.
 WITH line AS (SELECT DISTINCT invoice_line_id, invoice_id, track_id, unit_price, quantity FROM invoice_line),
 point AS (
   SELECT g.genre_id, g.name AS genre, l.unit_price, SUM(l.quantity) AS units

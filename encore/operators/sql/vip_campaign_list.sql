@@ -1,3 +1,4 @@
+-- vip_campaign_list: expected result as DuckDB SQL over the raw store tables.
 WITH line AS (SELECT DISTINCT invoice_line_id, invoice_id, track_id, quantity FROM invoice_line),
 person AS (
   SELECT customer_id, MIN(customer_id) OVER (PARTITION BY COALESCE(LOWER(REGEXP_REPLACE(email, '^\s+|\s+$', '', 'g')), CAST(customer_id AS VARCHAR))) AS person_id

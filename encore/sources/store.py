@@ -92,3 +92,23 @@ class StoreTables:
     def lines(self) -> DataFrame:
         """Invoice lines, each ``invoice_line_id`` once, with ``amount``."""
         return dedupe_lines(self.invoice_line).withColumn("amount", C.amount())
+
+
+# Tables that the cleaning run rewrites; the others stay as they were delivered.
+CLEANED_TABLES = ("store_customer", "track", "employee")
+
+
+@dataclass(frozen=True)
+class CleanedStore:
+    """The store after a cleaning run: the tables it wrote to ``cleaned``, and the others in ``raw``.
+
+    Reports take it in place of a folder. Those on cleaned data then read the stored
+    tables; those that audit the delivery still read ``raw``.
+    """
+
+    raw: str
+    cleaned: str
+
+    def load(self, spark: SparkSession) -> StoreTables:
+        names = [f.name for f in fields(StoreTables)]
+        return StoreTables(**{n: read_table(spark, self.cleaned if n in CLEANED_TABLES else self.raw, n) for n in names})

@@ -6,10 +6,11 @@ import os
 
 import pytest
 
-from compare import data_dir
+from compare import assert_same, data_dir
+from encore.operators import mart
 from encore.operators.scorecards import revenue_location_rollup
-from encore.plans import jobs, streams
-from encore.sources.store import read_table
+from encore.plans import jobs, reports, streams
+from encore.sources.store import CleanedStore, read_table
 
 
 def test_cleaning_its_own_output_changes_nothing(spark, scratch):
@@ -35,3 +36,34 @@ def test_streams_read_tables_of_part_files(spark, scratch, job):
 def test_rollup_of_no_invoices_has_a_grand_total(spark):
     rows = revenue_location_rollup(read_table(spark, data_dir("odd"), "invoice").limit(0)).collect()
     assert [(r.level, r.total_invoices, r.total_revenue) for r in rows] == [(0, 0, None)]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def stored_sales(spark, request, tmp_path_factory):
+    out = str(tmp_path_factory.mktemp("mart"))
+    return request.param, jobs.store_sales_mart(spark, data_dir(request.param), out)
+
+
+@pytest.mark.parametrize("report", [
+    "top_tracks_in_market", "top_artists_in_market", "artist_genre_revenue", "genre_sales_share", "genre_artist_sales",
+    "top_genres_in_market", "monthly_genre_revenue",
+])
+def test_reports_on_stored_sales_equal_those_on_raw_tables(spark, stored_sales, report):
+    folder, sales = stored_sales
+    from_sales, from_tables = getattr(mart, report)(sales), getattr(reports, report)(spark, data_dir(folder))
+    assert_same(from_sales.select(from_tables.columns).columns, from_sales.select(from_tables.columns).collect(),
+                from_tables.columns, from_tables.collect())
+
+
+def test_reports_read_the_stored_cleaned_tables(spark, scratch):
+    """A country written into the stored customer table by hand shows up in the report."""
+    raw, first, second = data_dir("sf0.001"), f"{scratch}/first", f"{scratch}/second"
+    jobs.store_cleaning_run(spark, raw, first)
+    before = reports.customer_locations(spark, CleanedStore(raw, first))
+    assert before.exceptAll(reports.customer_locations(spark, raw)).count() == 0
+    for name in ("track", "employee"):
+        read_table(spark, first, name).write.parquet(f"{second}/{name}.parquet")
+    moved = read_table(spark, first, "store_customer").selectExpr("* except (country)", "'Atlantis' as country")
+    moved.write.parquet(f"{second}/store_customer.parquet")
+    after = reports.customer_locations(spark, CleanedStore(raw, second)).select("country").distinct().collect()
+    assert [r.country for r in after] == ["atlantis"]
