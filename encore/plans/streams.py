@@ -33,6 +33,7 @@ def stream_invoice_line_ingest(spark: SparkSession, path: str) -> DataFrame:
 def stream_customer_last_purchase(spark: SparkSession, path: str) -> DataFrame:
     run = run_folder(spark, "stream_customer_last_purchase")
     S.customer_last_purchase(_stream(spark, path, "invoice"), f"{run}/state", f"{run}/checkpoint")
+    S.compact_state(spark, f"{run}/state", ["customer_id"])
     return S.read_state(
         spark, f"{run}/state", ["customer_id"], ["invoices", "total_spent", "first_purchase", "last_purchase"]
     )
@@ -47,6 +48,7 @@ def stream_genre_units(spark: SparkSession, path: str) -> DataFrame:
         f"{run}/state",
         f"{run}/checkpoint",
     )
+    S.compact_state(spark, f"{run}/state", ["genre_id", "genre"])
     return S.read_state(spark, f"{run}/state", ["genre_id", "genre"], ["units", "revenue"])
 
 
@@ -55,4 +57,5 @@ def stream_country_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
     S.country_daily_revenue(
         _stream(spark, path, "invoice"), _stream(spark, path, "invoice_line"), run, f"{run}/checkpoint"
     )
+    S.compact_state(spark, f"{run}/daily", ["billing_country", "day"])
     return S.read_state(spark, f"{run}/daily", ["billing_country", "day"], ["invoices", "lines", "revenue"])

@@ -43,3 +43,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders under ``parent`` that a finished write left there; none if ``parent`` doesn't exist."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(parent)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(location):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(location) if status.isDirectory()]
+    return [name for name in names if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/{name}/_SUCCESS"))]

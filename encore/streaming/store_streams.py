@@ -7,10 +7,13 @@ counting:
 
 * The line ingest appends to a file sink, whose commit log makes each
   micro-batch land exactly once.
-* The state tables only grow. Every micro-batch writes full values (the
-  aggregate so far, never an increment) of the keys it touches to a folder of
-  its own, and readers take each key's latest row. A batch that stops half-way
-  harms no earlier one, and its replay rewrites its own folder alone.
+* State tables hold changes and snapshots. Every micro-batch writes full values
+  (the aggregate so far, never an increment) of the keys it touches to a folder
+  of its own, so a batch that stops half-way harms no earlier one and its replay
+  rewrites its own folder alone. Now and then the changes are compacted into a
+  snapshot with one row per key. It counts from the moment its last file is in
+  place; until then readers use the snapshot before it and the changes since.
+  Folders that a snapshot replaces are left for the store's own retention rules.
 
 No job uses a watermark: a row that arrives late still updates its own key
 or day, so de-duplication and join state are kept for every key seen. For
@@ -24,6 +27,13 @@ from pyspark.sql import functions as F
 
 from encore.functions import columns as C
 from encore.sources.schemas import STORE_SCHEMAS
+from encore.sources.storage import complete_folders
+
+#: Micro-batches between two snapshots of a state table.
+SNAPSHOT_EVERY = 20
+# Spark doesn't list folders that begin with an underscore, so reading the changes skips the snapshots.
+_SNAPSHOTS = "_snapshots"
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, *, file_glob: str | None = None, max_files: int | None = None
@@ -51,6 +61,40 @@ def write_state(updates: DataFrame, table: str, batch_id: int) -> None:
     updates.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
 
+def _state_rows(spark: SparkSession, table: str) -> tuple[DataFrame, int]:
+    """The latest snapshot with all changes since, each row with its ``batch``, and the snapshot's batch (or -1)."""
+    snapshots = complete_folders(spark, f"{table}/{_SNAPSHOTS}")
+    last = max((int(name.removeprefix("upto=")) for name in snapshots), default=-1)
+    rows = spark.read.parquet(table)
+    if last >= 0:
+        snapshot = spark.read.parquet(f"{table}/{_SNAPSHOTS}/upto={last}").withColumn("batch", F.lit(last))
+        rows = rows.where(F.col("batch") > last).unionByName(snapshot)
+    return rows, last
+
+
+def compact_state(spark: SparkSession, table: str, keys: list[str], upto: int | None = None) -> None:
+    """Store one row per key, its latest up to batch ``upto`` (by default the last), as a new snapshot."""
+    rows, last = _state_rows(spark, table)
+    if upto is None:
+        upto = spark.read.parquet(table).agg(F.max("batch")).first()[0]
+    if upto is None or upto <= last:
+        return
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    latest = _latest(rows.where(F.col("batch") <= upto), keys, values)
+    latest.write.mode("overwrite").parquet(f"{table}/{_SNAPSHOTS}/upto={upto}")
+
+
+def _store_changes(table: str, keys: list[str]):
+    """Write each micro-batch of changed rows, and a snapshot after every ``SNAPSHOT_EVERY`` of them."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_state(batch, table, batch_id)
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            compact_state(batch.sparkSession, table, keys, batch_id)
+
+    return store
+
+
 def ingest_invoice_lines(lines: DataFrame, table: str, checkpoint: str) -> None:
     """Append each invoice line once to ``table``; copies are dropped even across micro-batches."""
     _run(
@@ -73,7 +117,7 @@ def customer_last_purchase(invoices: DataFrame, table: str, checkpoint: str) ->
     _run(
         state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_state(batch, table, batch_id))
+        .foreachBatch(_store_changes(table, ["customer_id"]))
     )
 
 
@@ -94,7 +138,7 @@ def genre_units(lines: DataFrame, track: DataFrame, genre: DataFrame, table: str
     _run(
         state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_state(batch, table, batch_id))
+        .foreachBatch(_store_changes(table, ["genre_id", "genre"]))
     )
 
 
@@ -111,6 +155,7 @@ def country_daily_revenue(invoices: DataFrame, lines: DataFrame, out: str, check
         invoices.select("invoice_id", "billing_country", "invoice_date"), "invoice_id"
     )
     matched_path = f"{out}/matched"
+    store = _store_changes(f"{out}/daily", ["billing_country", "day"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -136,13 +181,15 @@ def country_daily_revenue(invoices: DataFrame, lines: DataFrame, out: str, check
                 F.sum("revenue").cast(C.MONEY).alias("revenue"),
             )
         )
-        write_state(daily, f"{out}/daily", batch_id)
+        store(daily, batch_id)
 
     _run(matched.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write))
 
 
+def _latest(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest")).select(*keys, "latest.*")
+
+
 def read_state(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
     """The latest row of each key in a state table written by these jobs."""
-    rows = spark.read.parquet(table)
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
-    return latest.select(*keys, "latest.*")
+    return _latest(_state_rows(spark, table)[0], keys, values)

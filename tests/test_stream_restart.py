@@ -109,3 +109,34 @@ def test_a_batch_that_stopped_half_way_is_replayed_without_loss(spark, scratch):
     assert read() == [(1, 5), (2, 1), (3, 1)]
     S.write_state(spark.createDataFrame([(1, 5), (2, 4)], columns), state, 1)
     assert read() == [(1, 5), (2, 4), (3, 1)]
+
+
+def test_compaction_keeps_one_row_per_key_and_survives_a_stop(spark, scratch):
+    """Made-up states of three batches; a compaction stops before its last file is in place."""
+    state, columns, stored = f"{scratch}/state", "customer_id long, invoices long", f"{scratch}/state/_snapshots"
+
+    S.write_state(spark.createDataFrame([(1, 1), (2, 1), (None, 1)], columns), state, 0)
+    S.write_state(spark.createDataFrame([(1, 5)], columns), state, 1)
+    S.compact_state(spark, state, ["customer_id"])
+    assert spark.read.parquet(f"{stored}/upto=1").count() == 3
+    S.write_state(spark.createDataFrame([(2, 7), (3, 2)], columns), state, 2)
+    everything = spark.createDataFrame([(None, 1), (1, 5), (2, 7), (3, 2)], columns).collect()
+    rows = S.read_state(spark, state, ["customer_id"], ["invoices"])
+    assert sorted(rows.collect(), key=str) == sorted(everything, key=str)
+
+    # What a stopped compaction leaves: some rows, and no mark that the write was finished.
+    spark.createDataFrame([(1, 5)], columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{stored}/upto=2"
+    )
+    assert sorted(S.read_state(spark, state, ["customer_id"], ["invoices"]).collect(), key=str) == sorted(everything, key=str)
+    S.compact_state(spark, state, ["customer_id"])
+    assert sorted(spark.read.parquet(f"{stored}/upto=2").collect(), key=str) == sorted(everything, key=str)
+    S.compact_state(spark, state, ["customer_id"])  # nothing new
+
+
+def test_streams_compact_their_state_as_they_run(spark, arrivals, scratch, monkeypatch):
+    monkeypatch.setattr(S, "SNAPSHOT_EVERY", 1)
+    state, columns = f"{scratch}/state", ["customer_id", "invoices", "total_spent", "first_purchase", "last_purchase"]
+    for upto in (1, 2):
+        S.customer_last_purchase(_stream(spark, arrivals, "invoice", upto), state, f"{scratch}/checkpoint")
+    _expect("stream_customer_last_purchase", spark.read.parquet(f"{state}/_snapshots/upto=1"), columns)
