@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import (
-    affinity, approx, campaigns, catalogue, customers, forecast, graph, quality, retention, risk, sales, scorecards,
-    staff, trends,
+    affinity, approx, campaigns, catalogue, customers, forecast, graph, patterns, quality, retention, risk, sales,
+    scorecards, staff, trends,
 )
 from encore.sources.store import CleanedStore, StoreTables
 
@@ -265,6 +265,14 @@ def genre_association_rules(spark: SparkSession, path: str | CleanedStore, min_s
     return affinity.genre_association_rules(_clean(spark, path), min_support)
 
 
+def album_bundles(spark: SparkSession, path: str | CleanedStore, min_customers: int = 5) -> DataFrame:
+    return patterns.album_bundles(_clean(spark, path), min_customers)
+
+
+def genre_discovery_paths(spark: SparkSession, path: str | CleanedStore, min_percent: int = 5) -> DataFrame:
+    return patterns.genre_discovery_paths(_clean(spark, path), min_percent)
+
+
 # Approximate reports
 
 
