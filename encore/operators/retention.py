@@ -262,3 +262,38 @@ def clv_churn_by_location(clv: DataFrame) -> DataFrame:
             _mean("lifetime_value").alias("avg_lifetime_value"),
         )
     )
+
+
+def discount_customer_retention(t: StoreTables) -> DataFrame:
+    """Customers won with a discounted first order against those who paid full price, over the year that followed.
+
+    A first order is discounted when any of its lines cost less than the track's list
+    price. Customers whose first year isn't over yet are left out.
+    """
+    orders = K.existing_customer_invoices(t).select("customer_id", "invoice_id", "invoice_date", "total")
+    first = orders.groupBy("customer_id").agg(F.min(F.struct("invoice_date", "invoice_id")).alias("first")).select(
+        "customer_id", F.col("first.invoice_id").alias("first_id"), F.col("first.invoice_date").alias("won"),
+        C.months_before("first.invoice_date", -12).alias("year_end"),
+    )
+    first = first.where(F.col("year_end") <= K.latest_invoice_date(t.invoice))
+    list_price = t.track.select("track_id", F.col("unit_price").alias("list_price"))
+    paid = t.lines.join(first.select(F.col("first_id").alias("invoice_id")), "invoice_id", "left_semi")
+    cheap = paid.join(list_price, "track_id").where("unit_price < list_price").select(F.col("invoice_id").alias("first_id")).distinct()
+    later = (F.col("invoice_id") != F.col("first_id")) & F.col("invoice_date").between(F.col("won"), F.col("year_end"))
+    per_customer = orders.join(first, "customer_id").groupBy("customer_id", "first_id").agg(
+        F.count_if(later).alias("orders"), F.coalesce(F.sum(F.when(later, F.col("total"))), F.lit(0)).alias("spend")
+    )
+    kind = F.when(F.col("discounted"), "discounted").otherwise("full price")
+    per_kind = (
+        per_customer.join(cheap.withColumn("discounted", F.lit(True)), "first_id", "left")
+        .groupBy(kind.alias("first_order"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"), F.count_if(F.col("orders") > 0).alias("returned"),
+            F.avg("orders").alias("avg_later_orders"), (F.sum("spend").cast("double") / F.count(F.lit(1))).alias("avg_later_spend"),
+        )
+    )
+    return per_kind.select(
+        "first_order", "customers", "returned",
+        C.exact_ratio("returned", "customers", factor=100, out_type="decimal(5,2)").alias("return_pct"),
+        "avg_later_orders", "avg_later_spend",
+    )

@@ -368,3 +368,15 @@ def customer_survival_curve(spark: SparkSession, path: str | CleanedStore, month
 
 def churn_risk_drivers(spark: SparkSession, path: str | CleanedStore, months: int = 3) -> DataFrame:
     return risk.churn_risk_drivers(_clean(spark, path), months)
+
+
+def discount_customer_retention(spark: SparkSession, path: str | CleanedStore) -> DataFrame:
+    return retention.discount_customer_retention(_clean(spark, path))
+
+
+def late_invoice_restatement(spark: SparkSession, path: str | CleanedStore) -> DataFrame:
+    return trends.late_invoice_restatement(_clean(spark, path).invoice)
+
+
+def composer_yearly_statement(spark: SparkSession, path: str | CleanedStore) -> DataFrame:
+    return catalogue.composer_yearly_statement(_clean(spark, path))
