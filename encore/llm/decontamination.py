@@ -26,6 +26,7 @@ LEAST_SCORE = 0.6
 LEAST_OVERLAP = 0.5
 GRAM_WORDS = 5
 #: Text of the items that one index holds; more items take further indexes, each with a pass of its own.
+#: All indexes share the statistics of all items, so an item scores the same in any of them.
 INDEX_BYTES = 32 << 20
 
 _K1, _B = 1.2, 0.75
@@ -39,14 +40,52 @@ def _grams(hashes: np.ndarray) -> np.ndarray:
     return np.unique(window_hashes(hashes, np.arange(len(hashes) - n + 1), n)) if n else np.zeros(0, np.uint64)
 
 
-def _hashes_of(texts: list[str | None]) -> list[np.ndarray]:
+def _hashes_of(texts: pa.Array) -> list[np.ndarray]:
     out = []
-    for block in word_blocks(pa.array(texts, pa.string()), plain=True):
+    for block in word_blocks(texts, plain=True):
         hashes = block.hashes()
         out += [hashes[a:b] for a, b in zip(block.bounds[:-1], block.bounds[1:], strict=True)]
     return out
 
 
+@dataclass
+class ItemStatistics:
+    """What scores need to know about all items, with the counts of some words."""
+
+    items: int
+    mean_words: float  #: of an item
+    words: np.ndarray  #: hashes, ascending
+    held: np.ndarray  #: number of items that hold each word
+
+    @staticmethod
+    def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each item's distinct words, and one without a word for its length."""
+        for batch in batches:
+            texts = [_hashes_of(batch.column(name)) for name in ("question", "answer")]
+            words = [np.concatenate(pair) for pair in zip(*texts, strict=True)]
+            distinct = [np.unique(w).view(np.int64) for w in words]
+            item = np.repeat(np.arange(len(words)), [len(d) for d in distinct])
+            part = batch.column("part").to_numpy()
+            hashes = pa.array(np.concatenate([*distinct, np.zeros(0, np.int64)]))
+            columns = [
+                pa.array(np.concatenate([part, part[item]])), pa.concat_arrays([pa.nulls(len(words), pa.int64()), hashes]),
+                pa.array([len(w) for w in words] + [0] * len(item), pa.int64()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "word", "size"])
+
+    @classmethod
+    def measure(cls, items: DataFrame, parts: int) -> Iterator[ItemStatistics]:
+        """For each part of (part, question, answer), the statistics of all items with the counts of the part's words."""
+        words = items.select("part", "question", "answer").mapInArrow(cls._words, "part long, word long, size long")
+        count, total = words.where("word is null").agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+        held = words.where("word is not null").groupBy("word").agg(F.count(F.lit(1)).alias("held"))
+        for part in range(parts):
+            rows = held.join(words.where(F.col("part") == part).select("word").distinct(), "word").collect()
+            hashes, counts = (np.array([row[i] for row in rows], np.int64) for i in (0, 1))
+            order = np.argsort(hashes.view(np.uint64))
+            yield cls(count, total / max(count, 1), hashes.view(np.uint64)[order], counts[order])
+
+
 @dataclass
 class ItemIndex:
     """Inverted index of test items, with scores as shares of each item's own."""
@@ -66,17 +105,19 @@ class ItemIndex:
     answers: list[np.ndarray]
 
     @classmethod
-    def build(cls, ids: list[int], questions: list[str | None], answers: list[str | None], least: float) -> ItemIndex:
-        question, answer = _hashes_of(questions), _hashes_of(answers)
+    def build(
+        cls, ids: list[int], questions: list[str | None], answers: list[str | None], least: float, known: ItemStatistics
+    ) -> ItemIndex:
+        question, answer = (_hashes_of(pa.array(texts, pa.string())) for texts in (questions, answers))
         words = [np.concatenate(pair) for pair in zip(question, answer, strict=True)]
         size = np.array([len(w) for w in words])
         item = np.repeat(np.arange(len(words)), size)
         terms, term = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]), return_inverse=True)
         pair, count = np.unique(term.astype(np.int64) * len(words) + item, return_counts=True)
         term, item = np.divmod(pair, max(len(words), 1))
-        held = np.bincount(term, minlength=len(terms))
-        rarity = np.log(1 + (len(words) - held + 0.5) / (held + 0.5))
-        norm = _K1 * (1 - _B + _B * size / max(size.mean() if len(size) else 0, 1))
+        held = known.held[np.searchsorted(known.words, terms)]
+        rarity = np.log(1 + (known.items - held + 0.5) / (held + 0.5))
+        norm = _K1 * (1 - _B + _B * size / max(known.mean_words, 1))
         share = rarity[term] * count * (_K1 + 1) / (count + norm[item])
         share = share / np.bincount(item, share, minlength=len(words))[item]
         first = np.searchsorted(term, np.arange(len(terms) + 1))
@@ -205,11 +246,11 @@ def find_leaks(
     )
     schema = "id long, text_key long, item_id long, score double, question_overlap double, answer_overlap double"
     found = docs.sparkSession.createDataFrame([], schema)
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == part).select(
-            F.col("item_id").cast("long"), "question", "answer"
-        )
-        index = ItemIndex.build(*(list(c) for c in zip(*rows.distinct().sort("item_id").collect(), strict=True)), least_score)
+    items = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "question"), F.lit(max(parts, 1))))
+    for part, known in enumerate(ItemStatistics.measure(items, parts)):
+        rows = items.where(F.col("part") == part).drop("part").sort("item_id", "question", "answer").collect()
+        index = ItemIndex.build(*([row[i] for row in rows] for i in range(3)), least_score, known)
         if index.longest:
             leaks = texts.mapInArrow(_find(index, least_overlap), schema)
             found = leaks if part == 0 else found.unionByName(leaks)
