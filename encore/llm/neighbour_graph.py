@@ -27,12 +27,13 @@ from encore.operators.ranking import top_per_group
 NEIGHBOURS = 32
 #: Nodes of a random group. Each node starts in two of them, so that links lead from group to group.
 GROUP_NODES = 256
-#: Lists that one block works on.
-BLOCK_LISTS = 4096
+#: Lists that one block works on. With few to a block, nearly every list brings vectors of its own,
+#: so what a vector costs to send is the same in small and large tables.
+BLOCK_LISTS = 256
 #: The graph, or a search, is done once a smaller share of its links is new, or after so many rounds.
 FEW_NEW, MOST_ROUNDS = 0.03, 15
 #: Nearest nodes that a query keeps while it walks, and queries that one block serves.
-KEPT, BLOCK_QUERIES = 128, 256
+KEPT, BLOCK_QUERIES = 128, 16
 
 _LINK = "node long, neighbour long, score float"
 
