@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from encore.functions import columns as C
 from encore.operators import common as K
+from encore.sources.storage import materialize
 from encore.sources.store import (
     StoreTables,
     dedupe_lines,
@@ -192,12 +193,12 @@ def email_key(c: str = "email"):
 def duplicate_customer_registrations(customer: DataFrame) -> DataFrame:
     """Customers sharing an e-mail key with another row, with the group size and the id to keep.
 
-    Groups are aggregated by key (map-side partial aggregation) and joined
-    back; a very common key is a skewed join key that adaptive execution
-    splits, and no pairs of rows are ever formed.
+    Groups are aggregated by key (map-side partial aggregation), written out and
+    joined back. Stored groups are a plain table to the join, so adaptive execution
+    can split a key that very many rows share. No pairs of rows are ever formed.
     """
     keyed = customer.select("customer_id", email_key().alias("email_key"))
-    groups = (
+    groups = materialize(
         keyed.groupBy("email_key")
         .agg(F.count(F.lit(1)).alias("group_size"), F.min("customer_id").alias("keep_id"))
         .where(F.col("group_size") > 1)
@@ -219,12 +220,15 @@ def deduplicated_customers(customer: DataFrame) -> DataFrame:
 def customer_merge_map(customer: DataFrame) -> DataFrame:
     """``customer_id`` -> ``kept_id``: the lowest id sharing the row's e-mail key.
 
-    One aggregation per key (partial on the map side) and a join back on the
-    key; a key shared by a third of the customers is a skewed join key that
-    adaptive execution splits. A customer without an address keeps its own id.
+    Only keys that several rows share are written out and joined back, so the list is
+    short and adaptive execution can split a key that a third of the customers share.
+    A customer without an address keeps its own id.
     """
     keyed = customer.select("customer_id", email_key().alias("_key"))
-    kept = keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.min("customer_id").alias("kept_id"))
+    kept = keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(
+        F.min("customer_id").alias("kept_id"), F.count(F.lit(1)).alias("_rows")
+    )
+    kept = materialize(kept.where("_rows > 1").drop("_rows"))
     return keyed.join(kept, "_key", "left").select(
         "customer_id", F.coalesce(F.col("kept_id"), F.col("customer_id")).alias("kept_id")
     )

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import fields, replace
+
 import pytest
 
 from compare import data_dir, duckdb_rows
+from encore.operators.models import track_recommendations
 from encore.plans import models
+from encore.sources.store import StoreTables
 
 # Customers with an invoice before the churn cutoff, and whether they bought at or after it.
 CHURN_LABEL_SQL = """
@@ -123,11 +128,30 @@ def test_recommendations_are_new_ranked_tracks(spark):
         assert all(a["score"] >= b["score"] for a, b in zip(recs, recs[1:]))
 
 
+def test_recommendations_follow_what_is_bought_together(spark):
+    """Made-up purchases with ids beyond 32 bits: tracks 1 and 2 go together, as do 3 and 4; track 5 sells best."""
+    big = 1 << 40
+    baskets = [(1, 2)] * 5 + [(3, 4)] * 5 + [(1,), (3,), (5,)] + [(5,)] * 9
+    invoice = [(n, big + n, dt.datetime(2024, 1, 1)) for n in range(len(baskets))]
+    lines = [(100 * n + track, n, big + track, 1) for n, basket in enumerate(baskets) for track in basket]
+    t = StoreTables(**{f.name: None for f in fields(StoreTables)})
+    t = replace(
+        t, invoice=spark.createDataFrame(invoice, "invoice_id long, customer_id long, invoice_date timestamp_ntz"),
+        invoice_line=spark.createDataFrame(lines, "invoice_line_id long, invoice_id long, track_id long, quantity int").selectExpr(
+            "*", "cast(1 as decimal(10,2)) as unit_price"
+        ),
+        track=spark.createDataFrame([(big + i,) for i in range(1, 7)], "track_id long"),
+    )
+    best = {(r.customer_id - big, r["rank"]): r.track_id - big for r in track_recommendations(t, k=2).collect()}
+    assert best[10, 1] == 2 and best[11, 1] == 4  # what goes with the one track they have
+    assert best[10, 2] == best[11, 2] == 5 and 5 in (best[0, 1], best[0, 2])  # then the best seller
+    assert len(best) == 2 * len(baskets)
+
+
 def test_churn_model_generalises_to_held_out_customers(spark):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     from encore.operators.models import churn_pipeline, churn_training_data
-    from encore.sources.store import StoreTables
 
     data = churn_training_data(StoreTables.load(spark, data_dir("sf0.01")).cleaned())
     train, held_out = data.randomSplit([0.5, 0.5], seed=11)
@@ -138,7 +162,6 @@ def test_churn_model_generalises_to_held_out_customers(spark):
 
 def test_clv_model_generalises_to_held_out_customers(spark):
     from encore.operators.models import clv_pipeline, clv_training_data
-    from encore.sources.store import StoreTables
 
     # Trained on half of the sf0.1 customers: on sf0.01 a half holds about
     # 600 customers, too few for the forecast to beat last year's spend by
