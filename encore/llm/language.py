@@ -210,7 +210,9 @@ def train_on(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang"
     lasts = F.broadcast(labelled.sparkSession.createDataFrame(last, "lang string, last long"))
     texts = texts.join(lasts, "lang").where(F.col("key") <= F.col("last")).select("lang", "key", "text")
     windows = texts.mapInArrow(_sampled(2), "lang string, key long, window binary")
-    rows = windows.dropDuplicates(["window"]).toArrow().sort_by([(c, "ascending") for c in ("key", "window", "lang")])
+    # Of equal windows the same one is taken in every run.
+    once = windows.groupBy("window").agg(F.min(F.struct("key", "lang")).alias("first")).select("window", "first.*")
+    rows = once.toArrow().sort_by([(c, "ascending") for c in ("key", "window", "lang")])
     rows = rows.take(_evenly(rows["lang"].to_pylist(), most))
     return train(np.frombuffer(b"".join(rows["window"].to_pylist()), np.uint8).reshape(-1, WINDOW), rows["lang"].to_pylist())
 
@@ -226,9 +228,10 @@ def identify_language(docs: DataFrame, network: ByteNetwork | None, text_col: st
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     predict = F.arrow_udf(_predict(network), "lang string, score double", F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
     lettered = F.coalesce(F.regexp_like(text_col, F.lit(r"\p{L}")), F.lit(False))
-    own = docs.columns
-    found = docs.select(*own, predict(text_col).alias("_found"), lettered.alias("_lettered"))
+    # Held in one struct, the given columns can't be taken for the ones added here.
+    given = F.struct(*docs.columns).alias("given")
+    found = docs.select(given, predict(text_col).alias("found"), lettered.alias("lettered"))
     return found.select(
-        *own, F.when(F.col("_lettered"), F.col("_found.lang")).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(F.col("_lettered"), F.col("_found.score")).otherwise(0.0).alias("score"),
+        "given.*", F.when(F.col("lettered"), F.col("found.lang")).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("lettered"), F.col("found.score")).otherwise(0.0).alias("score"),
     )

@@ -109,7 +109,7 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     docs = docs.drop(*STATISTICS)
     kind = ", ".join(f"{name} long" for name in STATISTICS)
     measure = F.arrow_udf(_measure, kind, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
-    return docs.withColumn("_measured", measure(text_col)).select(*docs.columns, "_measured.*")
+    return docs.select(F.struct(*docs.columns).alias("given"), measure(text_col).alias("measured")).select("given.*", "measured.*")
 
 
 @dataclass(frozen=True)

@@ -25,6 +25,10 @@ from encore.llm.words import mix, word_blocks
 
 #: Text whose distinct words share a trie.
 TRIE_BYTES = 4 << 20
+#: Bytes of a word from which on it is counted alone. Such words, like pages in scripts without spaces, share no prefixes.
+LONG_WORD = 200
+#: Positions of a long word whose pieces are looked up at once.
+LONG_STEP = 1 << 16
 #: Log probability of one byte of a character that no piece covers; each counts as a token.
 BYTE_SCORE = -30.0
 
@@ -80,8 +84,48 @@ class UnigramModel:
         return out
 
 
+def _count_long(word: bytes, model: UnigramModel) -> int:
+    """Tokens in the most probable segmentation of one long word, whose pieces are all found before it is scored."""
+    longest = int(model.sizes.max(initial=1))
+    data = np.frombuffer(word, np.uint8).astype(np.uint64) + np.uint64(1)
+    score, tokens = [0.0], [0]
+    for first in range(0, len(data), LONG_STEP):
+        last = min(first + LONG_STEP, len(data))
+        start = np.arange(max(first - longest, 0), last)
+        hashes, found = np.zeros(len(start), np.uint64), []
+        for size in range(1, longest + 1):
+            start = start[: np.searchsorted(start, last - size, "right")]
+            hashes = hashes[: len(start)] * _BASE + data[start + size - 1]
+            pieces = model.score(hashes, size)
+            hit = np.flatnonzero((pieces > -np.inf) & (start + size > first))
+            found.append((start[hit] + size, np.full(len(hit), size), pieces[hit]))
+        end, size, piece = (np.concatenate(part) for part in zip(*found, strict=True))
+        order = np.lexsort((size, end))
+        cut = np.searchsorted(end[order], np.arange(first + 1, last + 2)).tolist()
+        size, piece = size[order].tolist(), piece[order].tolist()
+        for at in range(first + 1, last + 1):
+            best, number = score[at - 1] + BYTE_SCORE, tokens[at - 1] + 1
+            for i in range(cut[at - first - 1], cut[at - first]):
+                total, n = score[at - size[i]] + piece[i], tokens[at - size[i]] + 1
+                if total > best + 1e-9 or (total > best - 1e-9 and n < number):
+                    best, number = total, n
+            score.append(best)
+            tokens.append(number)
+    return tokens[-1]
+
+
 def count_tokens(words: list[bytes], model: UnigramModel) -> np.ndarray:
     """Tokens in the most probable segmentation of each distinct word; of equally probable ones, the shortest."""
+    out = np.zeros(len(words), np.int64)
+    long = np.array([len(w) > LONG_WORD for w in words], bool)
+    for i in np.flatnonzero(long):
+        out[i] = _count_long(words[i], model)
+    out[~long] = _count_shared([w for w, alone in zip(words, long, strict=True) if not alone], model)
+    return out
+
+
+def _count_shared(words: list[bytes], model: UnigramModel) -> np.ndarray:
+    """As ``count_tokens``, with each prefix that several words share scored once."""
     size = np.array([len(w) for w in words])
     order = np.argsort(-size, kind="stable")  # at each depth, the words that reach it come first
     data = np.frombuffer(b"".join(words), np.uint8)

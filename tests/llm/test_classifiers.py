@@ -27,6 +27,13 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_language(docs, train_on(docs.limit(0))).collect()} == {"und"}
 
 
+def test_given_columns_keep_their_names_and_values(spark):
+    docs = spark.createDataFrame([("ein Text", 1, 2, 3, 4)], "text string, found int, lettered int, given int, measured int")
+    for judged in (identify_language(docs, train_on(docs.selectExpr("text", "'de' as lang"))), with_statistics(docs)):
+        row = judged.first()
+        assert (row.text, row.found, row.lettered, row.given, row.measured) == ("ein Text", 1, 2, 3, 4)
+
+
 def test_rare_languages_are_learned(spark):
     rows = [(f"text {i} " * 9, "xa") for i in range(3000)] + [(f"wort {i} " * 9, "xb") for i in range(2)] + [("mot", "xc")]
     network = train_on(spark.createDataFrame(rows, "text string, lang string"), most=20)

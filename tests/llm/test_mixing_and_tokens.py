@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+import time
 from collections import defaultdict
 
 from encore.llm.mixing import mixed_documents, plan_mix
-from encore.llm.token_counts import BYTE_SCORE, UnigramModel, with_token_counts
+from encore.llm import token_counts
+from encore.llm.token_counts import BYTE_SCORE, UnigramModel, count_tokens, with_token_counts
 
 
 def test_every_source_meets_its_target(corpus, corpus_rows, no_documents):
@@ -51,3 +54,23 @@ def test_token_counts_match_plain_dynamic_programming(corpus, corpus_rows):
     got = with_token_counts(corpus, UnigramModel.of(pieces)).select("text", "n_tokens").collect()
     assert len(got) == len(corpus_rows)
     assert all(r.n_tokens == sum(tokens("▁" + w) for w in (r.text or "").split()) for r in got)
+
+
+def test_long_words_count_the_same_alone_and_in_a_trie(monkeypatch):
+    """Made-up words without spaces, with letters of one to three bytes, cut in the midst of look-up steps."""
+    rng = random.Random(6)
+    pieces = {"".join(rng.choices("abé語", k=rng.randint(1, 5))): -rng.uniform(1, 9) for _ in range(120)}
+    model = UnigramModel.of(pieces)
+    words = ["".join(rng.choices("abé語z", [5, 5, 3, 3, 1], k=n)).encode() for n in (1, 70, 150, 400, 999)]
+    monkeypatch.setattr(token_counts, "LONG_STEP", 97)
+    monkeypatch.setattr(token_counts, "LONG_WORD", 0)
+    alone = count_tokens(words, model).tolist()
+    monkeypatch.setattr(token_counts, "LONG_WORD", 10**9)
+    assert alone == count_tokens(words, model).tolist()
+
+
+def test_a_megabyte_without_a_space_takes_seconds():
+    model = UnigramModel.of({"a": -3.0, "ab": -4.0, "ba": -4.5, "b": -3.5})
+    began = time.monotonic()
+    assert count_tokens([b"ab" * 500_000], model).tolist() == [500_000]
+    assert time.monotonic() - began < 30
