@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.steps import finished
 from encore.operators.ranking import top_per_group
+from encore.sources.storage import forget_estimate
 
 #: Neighbours that each node keeps.
 NEIGHBOURS = 32
@@ -151,7 +152,7 @@ def build_graph(nodes: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
         known = nodes.join(links.groupBy("node").agg(farthest.alias("farthest")), "node")
         proposed = _with_vectors(lists, known, -(-count // BLOCK_LISTS) or 1, _introduced(k))
         links = links.withColumn("new", F.lit(False)).unionByName(proposed.withColumn("new", F.lit(True)))
-        links = finished(_best_links(links, k))
+        links = forget_estimate(finished(_best_links(links, k)))
         if links.where("new").count() <= FEW_NEW * k * count:
             break
     return links
@@ -189,7 +190,7 @@ def search_graph(nodes: DataFrame, links: DataFrame, queries: DataFrame, kept: i
         lists = ahead.agg(F.flatten(F.collect_list("members")).alias("members")).select("node", F.concat("members", own).alias("members"))
         scored = _with_vectors(lists, nodes, -(-count // BLOCK_QUERIES) or 1, _scored(kept))
         scored = scored.withColumn("new", F.col("node") != F.col("neighbour"))
-        near = finished(_best_links(near.withColumn("new", F.lit(False)).unionByName(scored), kept))
+        near = forget_estimate(finished(_best_links(near.withColumn("new", F.lit(False)).unionByName(scored), kept)))
         if near.where("new").count() <= FEW_NEW * kept * count:
             break
     return near.select("node", "neighbour", "score")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.affinity import track_pair_counts
-from encore.sources.storage import materialize
+from encore.sources.storage import forget_estimate, materialize
 from encore.sources.store import StoreTables
 
 # Upper bound on rounds; the algorithm converges in far fewer on real graphs.
@@ -69,7 +69,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         .distinct()
     )
     for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(current)))
+        nxt = forget_estimate(materialize(_small_star(_large_star(current))))
         changed = _differ(current, nxt)
         current = nxt
         if not changed:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.llm.centroids import cluster_vectors, nearest_centroid
-from encore.llm.neighbour_graph import nearest_neighbours
+from encore.llm.neighbour_graph import build_graph, nearest_neighbours
 from encore.llm.ranked_search import best_documents
 
 VECTORS = "vec_id long, embedding array<float>, id string, node int"
@@ -147,3 +147,9 @@ def test_ranked_search_without_documents(spark, no_documents):
     asked = spark.createDataFrame([(1, "one")], "item_id long, text string")
     assert best_documents(no_documents, asked).count() == 0
     assert best_documents(asked.withColumnRenamed("item_id", "doc_id"), asked.limit(0)).count() == 0
+
+
+def test_estimated_sizes_do_not_grow_from_round_to_round(spark):
+    nodes = spark.createDataFrame(list(enumerate(random_vectors(600, 8).tolist())), "node long, vector array<float>")
+    plan = build_graph(nodes, 8)._jdf.queryExecution().optimizedPlan()
+    assert int(plan.stats().sizeInBytes()) < 2**63
