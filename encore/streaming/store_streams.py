@@ -16,8 +16,9 @@ counting:
   Folders that a snapshot replaces are left for the store's own retention rules.
 
 No job uses a watermark: a row that arrives late still updates its own key
-or day, so de-duplication and join state are kept for every key seen. For
-large streams, run with the RocksDB state store provider.
+or day, so de-duplication state is kept for every key seen. For large streams,
+run with the RocksDB state store provider. Lines meet their invoices in stored
+tables instead.
 """
 
 from __future__ import annotations
@@ -145,25 +146,40 @@ def genre_units(lines: DataFrame, track: DataFrame, genre: DataFrame, table: str
 def country_daily_revenue(invoices: DataFrame, lines: DataFrame, out: str, checkpoint: str) -> None:
     """Keep daily revenue per billing country from streams of invoices and lines.
 
+    What arrives is stored per micro-batch in the checkpoint folder, and lines meet
+    their invoices there by a plain join: a pair belongs to the micro-batch in which
+    the later of the two arrived first. So no row waits in the memory of a state
+    store; each micro-batch reads the few columns stored of those before it.
+
     Matched lines are stored per (month, micro-batch) under ``out/matched``;
     after each micro-batch the days it touched are recomputed from all their
     matched lines, of which only the touched months are read, and stored in
     ``out/daily``. A replayed micro-batch overwrites its own folders, so
     nothing counts twice.
     """
-    matched = lines.dropDuplicates(["invoice_line_id"]).join(
-        invoices.select("invoice_id", "billing_country", "invoice_date"), "invoice_id"
+    both = lines.select("invoice_id", "invoice_line_id", C.amount().alias("amount"), F.lit(False).alias("is_invoice")).unionByName(
+        invoices.select("invoice_id", "billing_country", "invoice_date", F.lit(True).alias("is_invoice")), allowMissingColumns=True
     )
+    arrived_path = f"{checkpoint}/arrived"
     matched_path = f"{out}/matched"
     store = _store_changes(f"{out}/daily", ["billing_country", "day"])
 
+    def newly_matched(batch: DataFrame, batch_id: int) -> DataFrame:
+        batch.write.mode("overwrite").parquet(f"{arrived_path}/batch={batch_id}")
+        arrived = batch.sparkSession.read.schema(batch.schema).parquet(arrived_path).where(F.col("batch") <= batch_id)
+        once = arrived.where("not is_invoice").groupBy("invoice_line_id", "invoice_id").agg(
+            F.min("batch").alias("line_batch"), F.min("amount").alias("amount")
+        )
+        known = arrived.where("is_invoice").select("invoice_id", "billing_country", "invoice_date", "batch")
+        return once.join(known, "invoice_id").where(F.greatest("line_batch", "batch") == batch_id)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        per_invoice = batch.groupBy(
+        per_invoice = newly_matched(batch, batch_id).groupBy(
             C.country_key("billing_country").alias("billing_country"),
             F.to_date("invoice_date").alias("day"),
             "invoice_id",
-        ).agg(F.count(F.lit(1)).alias("lines"), F.sum(C.amount()).alias("revenue"))
+        ).agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue"))
         month = F.coalesce(F.date_format("day", "'m'yyyyMM"), F.lit("undated"))
         own = f"{matched_path}/batch={batch_id}"
         per_invoice.withColumn("month", month).write.mode("overwrite").partitionBy("month").parquet(own)
@@ -183,7 +199,7 @@ def country_daily_revenue(invoices: DataFrame, lines: DataFrame, out: str, check
         )
         store(daily, batch_id)
 
-    _run(matched.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write))
+    _run(both.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write))
 
 
 def _latest(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

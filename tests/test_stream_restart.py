@@ -84,6 +84,7 @@ def test_daily_revenue_survives_restart(spark, arrivals, scratch):
         S.country_daily_revenue(
             _stream(spark, arrivals, "invoice", upto), _stream(spark, arrivals, "invoice_line", upto), out, ckpt
         )
+    assert not os.path.exists(f"{ckpt}/state")  # lines wait for their invoices in tables, not in a state store
     columns = ["billing_country", "day", "invoices", "lines", "revenue"]
     _expect("stream_country_daily_revenue", S.read_state(spark, f"{out}/daily", columns[:2], columns[2:]), columns)
 
