@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import columns as C
+from encore.operators import common as K
 from encore.operators.ranking import top_n
-from encore.sources.store import StoreTables
+from encore.sources.store import StoreTables, dedupe_lines
 
 
 def sales_table(t: StoreTables) -> DataFrame:
@@ -38,7 +39,10 @@ def sales_table(t: StoreTables) -> DataFrame:
         .join(album, F.col("album_id") == F.col("known_album"), "left")
         .join(genre, F.col("genre_id") == F.col("known_genre"), "left")
     )
-    return t.lines.join(invoices, "invoice_id").join(catalogue, "track_id").select(
+    # Dealt out by invoice first, the lines are de-duplicated and meet their invoices where they are.
+    tasks = K.invoice_tasks(t)
+    lines = dedupe_lines(t.invoice_line.repartition(tasks, "invoice_id")).withColumn("amount", C.amount())
+    return lines.join(invoices.repartition(tasks, "invoice_id"), "invoice_id").join(catalogue, "track_id").select(
         "invoice_line_id", "invoice_id", "invoice_date", "customer_id", F.col("known").isNotNull().alias("known_customer"),
         "home_country", "home_state", "billing_country", "track_id", "track_name", "composer",
         F.col("known_album").alias("album_id"), "album_title", F.col("known_artist").alias("artist_id"), "artist_name",

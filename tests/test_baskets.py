@@ -7,7 +7,8 @@ from datetime import datetime
 
 import pytest
 
-from encore.operators import affinity, models, patterns, quality
+from compare import data_dir
+from encore.operators import affinity, mart, models, patterns, quality
 from encore.operators import common as K
 from encore.sources.store import StoreTables
 
@@ -70,3 +71,8 @@ def test_paths_that_customers_follow_are_not_stored(spark, monkeypatch):
 def test_similar_tracks_are_one_row_per_track(store):
     bought = store.invoice_line.selectExpr("invoice_id as customer_id", "track_id", "quantity as units")
     assert [len(r.similar) for r in models._similar_tracks(store, bought, 3).collect()] == [3] * 6
+
+
+def test_sold_lines_are_shuffled_by_invoice_without_a_shuffle_by_line(spark):
+    sales = mart.sales_table(StoreTables.load(spark, data_dir("sf0.001")))
+    assert "hashpartitioning(invoice_line_id" not in sales._jdf.queryExecution().toString()
