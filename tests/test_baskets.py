@@ -76,3 +76,14 @@ def test_similar_tracks_are_one_row_per_track(store):
 def test_sold_lines_are_shuffled_by_invoice_without_a_shuffle_by_line(spark):
     sales = mart.sales_table(StoreTables.load(spark, data_dir("sf0.001")))
     assert "hashpartitioning(invoice_line_id" not in sales._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("item", ["genre_id", "album_id"])
+def test_lines_of_a_best_selling_track_are_not_sorted_in_one_task(spark, store, item):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = affinity.item_baskets(store, item)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin [track_id" in plan and "SortMergeJoin [track_id" not in plan
