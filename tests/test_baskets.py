@@ -87,3 +87,15 @@ def test_lines_of_a_best_selling_track_are_not_sorted_in_one_task(spark, store,
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "ShuffledHashJoin [track_id" in plan and "SortMergeJoin [track_id" not in plan
+
+
+def _stored_plans(monkeypatch):
+    plans, write = [], patterns.materialize
+    monkeypatch.setattr(patterns, "materialize", lambda df: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df))[1])
+    return plans
+
+
+def test_baskets_of_a_set_are_counted_and_kept_in_one_shuffle(store, monkeypatch):
+    plans = _stored_plans(monkeypatch)
+    assert patterns.album_bundles(store, 40).count() == 2**6 - 1 - 6 - 15
+    assert any("Window" in plan for plan in plans) and not any("LeftSemi" in plan for plan in plans)
