@@ -99,3 +99,10 @@ def test_baskets_of_a_set_are_counted_and_kept_in_one_shuffle(store, monkeypatch
     plans = _stored_plans(monkeypatch)
     assert patterns.album_bundles(store, 40).count() == 2**6 - 1 - 6 - 15
     assert any("Window" in plan for plan in plans) and not any("LeftSemi" in plan for plan in plans)
+
+
+def test_histories_are_not_shuffled_to_meet_the_paths(spark, monkeypatch):
+    plans = _stored_plans(monkeypatch)
+    taken = spark.createDataFrame([(c, i, i) for c in range(9) for i in range(5)], "customer_id long, item long, time long")
+    assert patterns.frequent_paths(taken, 9).count() == 2**5 - 1
+    assert any("BroadcastHashJoin" in plan for plan in plans) and not any("SortMergeJoin" in plan for plan in plans)
