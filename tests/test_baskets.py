@@ -106,3 +106,7 @@ def test_histories_are_not_shuffled_to_meet_the_paths(spark, monkeypatch):
     taken = spark.createDataFrame([(c, i, i) for c in range(9) for i in range(5)], "customer_id long, item long, time long")
     assert patterns.frequent_paths(taken, 9).count() == 2**5 - 1
     assert any("BroadcastHashJoin" in plan for plan in plans) and not any("SortMergeJoin" in plan for plan in plans)
+
+
+def test_customers_are_dealt_out_for_their_suggestions_by_the_number_of_invoices(store):
+    assert "REPARTITION_BY_NUM" in (plan := models.track_recommendations(store)._jdf.queryExecution().executedPlan().toString()) and "16)" in plan
