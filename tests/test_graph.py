@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from encore.operators import graph
 from encore.operators.graph import connected_components
 
 
@@ -39,3 +40,14 @@ def test_components_match_union_find(spark):
     got = {r["node"]: r["component_id"] for r in connected_components(df).collect()}
     want = _union_find([(a, b) for a, b in edges if a != b])
     assert got == want
+
+
+def test_edges_are_dealt_out_by_their_number_and_a_hub_is_not_sorted(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_EDGES", 100)
+    plans, write = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df))[1])
+    hub = spark.range(1, 1000).selectExpr("1000 as src", "id as dst")
+    assert {tuple(r) for r in connected_components(hub).collect()} == {(n, 1) for n in range(1, 1001)}
+    rounds = plans[1:]
+    assert all("hashpartitioning(src" in plan and ", 10), REPARTITION_BY_NUM" in plan for plan in rounds)
+    assert not any("SortMergeJoin" in plan for plan in rounds)
