@@ -89,6 +89,15 @@ def test_lines_of_a_best_selling_track_are_not_sorted_in_one_task(spark, store,
     assert "ShuffledHashJoin [track_id" in plan and "SortMergeJoin [track_id" not in plan
 
 
+def test_lines_of_a_best_selling_track_stay_in_many_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr(affinity, "BEST_SELLERS", 1)
+    lines = spark.range(0, 900, 1, 8).selectExpr("id as invoice_id", "if(id % 3 = 0, id % 5 + 1, 0) as track_id")
+    joined = affinity.lines_with_item(lines, store.track.selectExpr("track_id", "album_id as item"))
+    rows = joined.selectExpr("invoice_id", "track_id", "item", "spark_partition_id() as task").collect()
+    assert sorted((r.invoice_id, r.item) for r in rows) == [(n, 0 if n % 3 else n % 5 + 1) for n in range(900)]
+    assert len({r.task for r in rows if r.track_id == 0}) == 8
+
+
 def _stored_plans(monkeypatch):
     plans, write = [], patterns.materialize
     monkeypatch.setattr(patterns, "materialize", lambda df: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df))[1])
