@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import fields, replace
 from datetime import datetime
 
@@ -98,6 +99,13 @@ def test_lines_of_a_best_selling_track_stay_in_many_tasks(spark, store, monkeypa
     assert len({r.task for r in rows if r.track_id == 0}) == 8
 
 
+def test_invoices_are_dealt_out_before_copies_are_dropped(store):
+    store = replace(store, invoice=store.invoice.unionByName(store.invoice))
+    baskets = affinity.item_baskets(store, "track_id")
+    assert "hashpartitioning(invoice_id#" in (plan := baskets._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(r"hashpartitioning\(invoice_id#\d+L, customer_id", plan) and baskets.count() == 40
+
+
 def _stored_plans(monkeypatch):
     plans, write = [], patterns.materialize
     monkeypatch.setattr(patterns, "materialize", lambda df: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df))[1])
